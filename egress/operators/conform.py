@@ -74,17 +74,23 @@ def utc_wall_clock(ts: Column) -> Column:
     return _epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
 
 
-MICRO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+def wall_clock_text(ts_ntz: Column) -> Column:
+    """A zoneless timestamp's own wall-clock value as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
 
-def utc_text(ts: Column) -> Column:
-    """An instant as UTC text ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    return F.date_format(utc_wall_clock(ts), MICRO_FORMAT)
+    Built from the zone-free cast to text with the fraction padded to six
+    digits; formatting functions would pass through the session time zone
+    and move wall clocks that fall in a daylight-saving gap.
+    """
+    s = ts_ntz.cast("string")
+    base = F.substring_index(s, ".", 1)
+    frac = F.when(s.contains("."), F.substring_index(s, ".", -1)).otherwise(F.lit(""))
+    return F.concat(base, F.lit("."), F.rpad(frac, 6, "0"))
 
 
-def wall_clock_text(ts_ntz: Column) -> Column:
-    """A zoneless timestamp's own wall-clock value, unshifted."""
-    return F.date_format(ts_ntz, MICRO_FORMAT)
+def utc_text(ts: Column) -> Column:
+    """An instant as UTC text ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    return wall_clock_text(utc_wall_clock(ts))
 
 
 def json_text(c: Column) -> Column:

@@ -176,3 +176,36 @@ FROM source_constraints
 GROUP BY server, table_schema, constraint_name
 HAVING count(DISTINCT table_name) >= 2
 """
+
+
+def refresh_source_catalog(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Rebuild the unified catalog with keys, store it as a new snapshot, and return its columns."""
+    from egress.session import new_work_dir
+    from egress.sources.catalog_store import CatalogStore
+
+    lake = _t(spark, folder, "lakehouse_tables")
+    constraints = _t(spark, folder, "source_constraints")
+    usage = _t(spark, folder, "source_key_usage")
+    columns = cat.unified_columns(_t(spark, folder, "source_columns"), constraints, usage, lake)
+    tables = cat.catalog_tables(_t(spark, folder, "source_tables"), lake)
+    keys = (
+        cat.catalog_primary_keys(constraints, usage)
+        .withColumnRenamed("server", "source")
+        .unionByName(cat.lakehouse_primary_keys(lake).withColumnRenamed("catalog_name", "source"))
+    )
+    store = CatalogStore(spark, store_path or new_work_dir(spark, "catalog"))
+    n = store.write(tables, columns, keys)
+    return store.read("columns", n)
+
+
+def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``lake_main.research.study_persons`` through its catalog entry.
+
+    The lakehouse table's rows are the folder's ``study_persons`` table.
+    """
+    from egress.sources.lakehouse import read_catalog_table
+
+    def read(full_name: str) -> DataFrame:
+        return _t(spark, folder, full_name.rsplit(".", 1)[-1])
+
+    return read_catalog_table(spark, "lake_main.research.study_persons", _t(spark, folder, "lakehouse_tables"), read)

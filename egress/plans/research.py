@@ -218,3 +218,17 @@ def estimate_file_rotation(spark: SparkSession, folder: str) -> DataFrame:
     encoded = cf.flat_encoding(conform_types(spark, folder))
     avg, _ = rg.estimate_csv_row_bytes(encoded, WRITE_OPTIONS)
     return spark.createDataFrame([(avg, rg.rows_per_file(avg))], "avg_row_bytes double, rows_per_file bigint")
+
+
+def table_column_plans(spark: SparkSession, folder: str, table: str, source: str = RESEARCH_SERVER):
+    """All catalog columns of a research table in ordinal order, with their plans."""
+    catalog = research_catalog(spark, folder)
+    rows = (
+        catalog.where((F.col("source") == source) & (F.col("schema_name") == RESEARCH_SCHEMA) & (F.col("table_name") == table))
+        .select("column_name", "position")
+        .orderBy("position")
+        .collect()
+    )
+    names = tuple(r["column_name"] for r in rows)
+    plans = column_plans(catalog, source, RESEARCH_SCHEMA, [TableRequest(table, names)])[table]
+    return [plans[n] for n in names]

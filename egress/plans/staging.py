@@ -335,3 +335,30 @@ def package_research_requests(spark: SparkSession, folder: str) -> DataFrame:
             continue
         out += [(r["request_id"], s.table_name, "staged", s.rows, s.n_columns) for s in staged]
     return spark.createDataFrame(out, "request_id bigint, table_name string, status string, rows bigint, n_columns int")
+
+
+# ---------------------------------------------------------------------------
+# SQL releases
+
+
+def load_sql_release(
+    spark: SparkSession, folder: str, url: str, request: PackageRequest = RESEARCH_RELEASE, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Load the request's typed tables into ``lower(<project>_<start>_<schema>)``; rows per table read back."""
+    from egress.plans.package import check_names
+    from egress.plans.research import typed_research_table
+    from egress.sinks.jdbc import ensure_schema, load_table
+    from egress.sources.jdbc import jdbc_reader
+
+    check_names(request)
+    target = f"{request.project}_{request.start_time}_{request.schema}".lower()
+    ensure_schema(spark, url, target, properties)
+    parts = []
+    for t in request.merged_tables():
+        name = load_table(typed_research_table(spark, folder, t.name, request), url, target, t.name, properties)
+        back = jdbc_reader(spark, url, properties).option("dbtable", name).load()
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
