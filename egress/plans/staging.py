@@ -233,9 +233,9 @@ def shared_table_catalog(spark: SparkSession, folder: str, schema: str, tables:
     )
 
 
-def minimum_slice_release(spark: SparkSession, folder: str) -> DataFrame:
+def minimum_slice_release(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Package two shared tables' chosen columns as CSV, publish them, and return the manifest."""
-    root = _release_root(spark)
+    root = root or _release_root(spark)
     request = SLICE_RELEASE
     catalog = shared_table_catalog(spark, folder, request.schema, [t.name for t in request.tables])
     staged = package_release(spark, request, folder_reader(spark, folder), catalog, "folder", root)
