@@ -173,3 +173,28 @@ PUBLISH_SQL_RELEASE_SQL = RELEASE_TABLES_SQL.replace(
     "'tre_postgresql_' || t.table_schema || '_' || t.table_name AS resource_name, "
     "rel.project_name || '_group' AS group_name",
 )
+
+
+AUDIT_PROJECT_GRANTS_SQL = RELEASE_TABLES_SQL.replace(
+    "SELECT DISTINCT rel.project_name, rel.start_time, t.table_schema AS schema_name, t.table_name\n"
+    "FROM rel JOIN t\n"
+    "  ON starts_with(lower(t.table_schema), lower(rel.project_name) || '_' || lower(rel.start_time) || '_')\n",
+    """, rt AS (
+  SELECT DISTINCT rel.project_name, t.table_schema, t.table_name
+  FROM rel JOIN t
+    ON starts_with(lower(t.table_schema), lower(rel.project_name) || '_' || lower(rel.start_time) || '_')
+), p AS (SELECT DISTINCT project_name, project_name || '_group' AS g FROM rt)
+SELECT p.project_name,
+  EXISTS (SELECT 1 FROM registry_grants x WHERE x.kind = 'project' AND x.object = p.project_name) AS has_project,
+  EXISTS (SELECT 1 FROM registry_grants x WHERE x.kind = 'group' AND x.object = p.g) AS has_group,
+  EXISTS (SELECT 1 FROM registry_grants x WHERE x.kind = 'member' AND x.object = p.g) AS has_member,
+  EXISTS (SELECT 1 FROM registry_grants x WHERE x.kind = 'datashield' AND x.subject = p.g AND x.permission = 'use') AS has_use,
+  EXISTS (SELECT 1 FROM registry_grants x WHERE x.kind = 'resources' AND x.subject = p.g
+          AND x.object = p.project_name AND x.permission = 'view') AS has_view,
+  (SELECT count(DISTINCT 'tre_postgresql_' || rt.table_schema || '_' || rt.table_name) FROM rt
+    WHERE rt.project_name = p.project_name AND NOT EXISTS (
+      SELECT 1 FROM registry_resources r WHERE r.project_name = p.project_name
+        AND r.resource_name = 'tre_postgresql_' || rt.table_schema || '_' || rt.table_name)) AS missing_resources
+FROM p
+""",
+)

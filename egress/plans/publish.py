@@ -24,11 +24,9 @@ from egress.sources.tables import read_table
 
 def publish_routes(requests: DataFrame) -> DataFrame:
     """One row per publish request: its release, route and any rejection."""
+    fields = ("project_name", "start_time", "destination_type", "destination_name", "submitted_at")
     heads = requests.where(F.col("kind") == "publish").groupBy("request_id").agg(
-        *[
-            F.min_by(c, "line_id").alias(c)
-            for c in ("project_name", "start_time", "destination_type", "destination_name", "submitted_at")
-        ]
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("line_id"))).alias(c) for c in fields]
     )
     dest = F.lower("destination_type")
     route = F.when(dest == "filestore", F.lit("files")).when(dest == "postgresql", F.lit("sql")).otherwise(F.lit("rejected"))

@@ -284,7 +284,7 @@ def package_research_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Package every research request into its own staging folder; reject unknown names."""
     from egress.operators import requests as rq
 
-    lines = research_package_requests(read_table(spark, folder, "release_requests"))
+    lines = research_package_requests(rq.resolve_headers(read_table(spark, folder, "release_requests")))
     lake_tables = read_table(spark, folder, "lakehouse_tables")
     columns_index = rq.catalog_column_index(read_table(spark, folder, "source_columns"), lake_tables)
     tables_index = rq.catalog_table_index(read_table(spark, folder, "source_tables"), lake_tables)
