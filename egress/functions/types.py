@@ -4,15 +4,15 @@ A source column's type name is looked up, upper-cased, in a table keyed by
 dialect. Decimal and numeric types keep their declared precision and scale
 when Spark can hold them. Names without an entry become ``string``.
 
-The lookup is a literal map inside the expression, so resolving a whole
-catalog is one projection with no join and no shuffle.
+Bulk resolution (a whole catalog) joins the fixed-size type table by
+broadcast; ``spark_type`` resolves single columns inside an expression.
 """
 
 from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SQL_DIALECTS = ("postgresql", "mysql", "mssql")
@@ -221,6 +221,60 @@ def nested_type_text(type_text: Column) -> Column:
     return F.when(t.rlike(r"(?i)^(array|map|struct)<.*>$"), t).otherwise(F.lit("string"))
 
 
+def type_table_frame(spark) -> DataFrame:
+    """The type table as a small DataFrame: ``dialect, type_name, target`` (fixed size)."""
+    rows = [tuple(k.split("|", 1)) + (v,) for k, v in sorted(type_table().items())]
+    return spark.createDataFrame(rows, "_t_dialect string, _t_name string, _t_target string")
+
+
+def with_spark_type(
+    df: DataFrame,
+    dialect: str = "dialect",
+    type_name: str = "type_name",
+    type_text: str = "type_text",
+    precision: str = "numeric_precision",
+    scale: str = "numeric_scale",
+    out: str = "spark_type",
+    default_flag: str | None = None,
+) -> DataFrame:
+    """Add the portable type of every row's column type, by a broadcast lookup join.
+
+    The type table has a fixed size (a few hundred rows), so broadcasting it
+    is safe at any catalog size; the catalog itself is never shuffled. With
+    ``default_flag``, also add whether the name only resolved by the string
+    default.
+    """
+    table = F.broadcast(type_table_frame(df.sparkSession))
+    d = normalise_dialect(F.col(dialect))
+    upper = F.upper(F.col(type_name))
+    keyed = df.withColumns(
+        {
+            "_k_dialect": d,
+            "_k_name": upper,
+            "_k_elem": F.when((d == "postgresql") & upper.startswith("_"), F.substring(upper, 2, 1000)),
+        }
+    )
+    main = table.withColumnsRenamed({"_t_dialect": "_m_dialect", "_t_name": "_m_name", "_t_target": "_mapped"})
+    elem = table.withColumnsRenamed({"_t_dialect": "_e_dialect", "_t_name": "_e_name", "_t_target": "_elem_mapped"})
+    joined = keyed.join(
+        main, (F.col("_k_dialect") == F.col("_m_dialect")) & (F.col("_k_name") == F.col("_m_name")), "left"
+    ).join(elem, (F.col("_k_dialect") == F.col("_e_dialect")) & (F.col("_k_elem") == F.col("_e_name")), "left")
+    decimal = upper.isin(*DECIMAL_NAMES)
+    nested = (d == LAKEHOUSE_DIALECT) & upper.isin(*NESTED_LAKEHOUSE_TYPES)
+    pg_array = F.col("_elem_mapped").isNotNull()
+    target = (
+        F.when(decimal, decimal_type(F.col(type_text), F.col(precision), F.col(scale)))
+        .when(nested, nested_type_text(F.col(type_text)))
+        .when(pg_array, F.concat(F.lit("array<"), F.col("_elem_mapped"), F.lit(">")))
+        .otherwise(F.coalesce(F.col("_mapped"), F.lit("string")))
+    )
+    cols = {out: target}
+    if default_flag:
+        cols[default_flag] = ~F.coalesce(decimal | nested | pg_array, F.lit(False)) & F.col("_mapped").isNull()
+    helpers = ["_k_dialect", "_k_name", "_k_elem", "_m_dialect", "_m_name", "_mapped", "_e_dialect", "_e_name", "_elem_mapped"]
+    return joined.withColumns(cols).drop(*helpers)
+
+
 def spark_type(dialect: Column, type_name: Column, type_text: Column, precision: Column, scale: Column) -> Column:
     """The portable Spark type (simple string) of one catalog column.
 

@@ -183,16 +183,10 @@ def type_inputs(source_columns: DataFrame, lakehouse_tables: DataFrame) -> DataF
     return sql_type_inputs(source_columns).unionByName(lakehouse_type_inputs(lakehouse_tables))
 
 
-def _spark_type_of(df: DataFrame) -> Column:
-    return ty.spark_type(
-        F.col("dialect"), F.col("type_name"), F.col("type_text"), F.col("numeric_precision"), F.col("numeric_scale")
-    )
-
-
 def catalog_type_plan(source_columns: DataFrame, lakehouse_tables: DataFrame) -> DataFrame:
     """The portable Spark type of every SQL and lakehouse column."""
-    cols = type_inputs(source_columns, lakehouse_tables)
-    return cols.select("source", "schema_name", "table_name", "column_name", _spark_type_of(cols).alias("spark_type"))
+    cols = ty.with_spark_type(type_inputs(source_columns, lakehouse_tables))
+    return cols.select("source", "schema_name", "table_name", "column_name", "spark_type")
 
 
 def conform_decimal(source_columns: DataFrame, lakehouse_tables: DataFrame) -> DataFrame:
@@ -229,8 +223,8 @@ def conform_decimal(source_columns: DataFrame, lakehouse_tables: DataFrame) -> D
 
 def unmapped_source_types(source_columns: DataFrame, lakehouse_tables: DataFrame) -> DataFrame:
     """Type names that reach ``string`` only through the default, with column counts."""
-    cols = type_inputs(source_columns, lakehouse_tables)
-    unmapped = cols.where(ty.resolves_by_default(F.col("dialect"), F.col("type_name")))
+    cols = ty.with_spark_type(type_inputs(source_columns, lakehouse_tables), default_flag="_default")
+    unmapped = cols.where(F.col("_default"))
     return (
         unmapped.groupBy(ty.normalise_dialect(F.col("dialect")).alias("dialect"), F.upper("type_name").alias("type_name"))
         .agg(F.count(F.lit(1)).alias("columns"))

@@ -69,19 +69,25 @@ def plan_key_ranges(df: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> Da
 
 
 def estimate_csv_row_bytes(
-    encoded: DataFrame, csv_options: dict[str, str], sample_rows: int = SAMPLE_ROWS
+    encoded: DataFrame, csv_options: dict[str, str], sample_rows: int = SAMPLE_ROWS, head_only: bool = False
 ) -> tuple[float, int]:
     """``(mean UTF-8 bytes of one CSV row, line end included; row count)``.
 
-    The mean comes from a sample of about ``sample_rows`` rows, the whole
-    table when smaller. ``encoded`` must hold only flat values (see
-    ``flat_encoding``).
+    The mean comes from about ``sample_rows`` rows, the whole table when
+    smaller: a uniform sample by default, or with ``head_only`` the first
+    rows, which reads only the first input splits however large the table.
+    ``encoded`` must hold only flat values (see ``flat_encoding``).
     """
     total = encoded.count()
     if total == 0:
         return 1.0, 0
     fraction = min(1.0, sample_rows / total)
-    sample = encoded if fraction >= 1.0 else encoded.sample(fraction=fraction, seed=17)
+    if fraction >= 1.0:
+        sample = encoded
+    elif head_only:
+        sample = encoded.limit(sample_rows)
+    else:
+        sample = encoded.sample(fraction=fraction, seed=17)
     opts = {k: v for k, v in csv_options.items() if k not in ("header", "compression")}
     line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in encoded.columns]), opts)
     row = sample.agg(F.avg(F.octet_length(line) + 1).alias("b")).first()

@@ -26,7 +26,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from egress.operators.catalog import type_inputs
 from egress.operators.conform import ColumnPlan, MissingColumnsError, conform_types, extract_columns
 from egress.sinks.csv import write_csv_table
 from egress.sinks.formats import write_bundle_table, write_named
@@ -99,19 +98,13 @@ def column_plans(
     plus ``is_nullable``. Only the requested tables' rows reach the driver.
     """
     names = [t.name for t in tables]
-    rows = (
-        catalog_columns.where((F.col("source") == source) & (F.col("schema_name") == schema) & F.col("table_name").isin(names))
-        .select(
-            "table_name",
-            "column_name",
-            "type_name",
-            ty.spark_type(F.col("dialect"), F.col("type_name"), F.col("type_text"), F.col("numeric_precision"), F.col("numeric_scale")).alias("spark_type"),
-            "is_nullable",
-            "position",
-        )
-        .orderBy("table_name", "position")
-        .collect()
+    wanted = catalog_columns.where(
+        (F.col("source") == source) & (F.col("schema_name") == schema) & F.col("table_name").isin(names)
     )
+    rows = ty.with_spark_type(wanted).select(
+        "table_name", "column_name", "type_name", "spark_type", "is_nullable", "position"
+    ).collect()
+    rows = sorted(rows, key=lambda r: (r["table_name"], r["position"] if r["position"] is not None else 1 << 30))
     out: dict[str, dict[str, ColumnPlan]] = {n: {} for n in names}
     found = set()
     for r in rows:
@@ -123,22 +116,40 @@ def column_plans(
 
 
 def catalog_with_nullability(source_columns: DataFrame, lakehouse_tables: DataFrame) -> DataFrame:
-    """Type-plan inputs of every catalog column, with nullability and position."""
-    from egress.operators.catalog import lakehouse_column_rows
+    """Type-plan inputs of every catalog column, with nullability and position.
+
+    One projection per catalog (no join), so a lookup for a few tables
+    prunes to those tables' rows at the scan.
+    """
+    from egress.operators.catalog import lakehouse_column_rows, sql_type_name
 
     sql = source_columns.select(
         F.col("server").alias("source"),
+        "dialect",
         F.col("table_schema").alias("schema_name"),
         "table_name",
         "column_name",
+        sql_type_name(F.col("dialect"), F.col("data_type"), F.col("udt_name")).alias("type_name"),
+        "type_text",
+        "numeric_precision",
+        "numeric_scale",
         (F.col("is_nullable") == "YES").alias("is_nullable"),
         F.col("ordinal_position").cast("int").alias("position"),
     )
     lake = lakehouse_column_rows(lakehouse_tables).select(
-        F.col("catalog_name").alias("source"), "schema_name", "table_name", "column_name", "is_nullable", "position"
+        F.col("catalog_name").alias("source"),
+        F.lit(ty.LAKEHOUSE_DIALECT).alias("dialect"),
+        "schema_name",
+        "table_name",
+        "column_name",
+        F.col("data_type").alias("type_name"),
+        "type_text",
+        "numeric_precision",
+        "numeric_scale",
+        "is_nullable",
+        "position",
     )
-    keys = ["source", "schema_name", "table_name", "column_name"]
-    return type_inputs(source_columns, lakehouse_tables).join(sql.unionByName(lake), keys)
+    return sql.unionByName(lake)
 
 
 def check_columns(plans: dict[str, dict[str, ColumnPlan]], tables: Sequence[TableRequest]) -> None:

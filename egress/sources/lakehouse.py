@@ -20,18 +20,10 @@ from egress.operators.conform import ColumnPlan, conform_types, extract_columns
 def catalog_table_plan(lakehouse_tables: DataFrame, full_name: str) -> list[ColumnPlan]:
     """The table's columns in position order with their types (catalog metadata only)."""
     cols = lakehouse_column_rows(lakehouse_tables.where(F.col("full_name") == full_name))
-    rows = (
-        cols.select(
-            "column_name",
-            "position",
-            "data_type",
-            "is_nullable",
-            ty.spark_type(
-                F.lit(ty.LAKEHOUSE_DIALECT), F.col("data_type"), F.col("type_text"), F.col("numeric_precision"), F.col("numeric_scale")
-            ).alias("spark_type"),
-        )
-        .orderBy("position")
-        .collect()
+    typed = ty.with_spark_type(cols.withColumn("dialect", F.lit(ty.LAKEHOUSE_DIALECT)), type_name="data_type")
+    rows = sorted(
+        typed.select("column_name", "position", "data_type", "is_nullable", "spark_type").collect(),
+        key=lambda r: r["position"],
     )
     if not rows:
         raise LookupError(f"no columns for lakehouse table {full_name!r}")
