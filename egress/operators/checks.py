@@ -47,3 +47,29 @@ def key_uniqueness_estimate(df: DataFrame, table: str, key: Sequence[str]) -> Da
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(k, DISTINCT_RSD).cast("double").alias("distinct_keys_est"),
     ).select(F.lit(table).alias("table_name"), "rows", "distinct_keys_est")
+
+
+def row_fingerprint(df: DataFrame):
+    """A 96-bit fingerprint of each whole row (two independent hashes).
+
+    The row's null pattern is hashed with its values (Spark's hashes skip
+    nulls), so nulls, empty strings and shifted nulls all differ; values are
+    hashed in their typed form, so timestamps compare to the microsecond.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(F.xxhash64(nulls, *cols).alias("h1"), F.hash(nulls, *cols).alias("h2"))
+
+
+def missing_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """How many source rows have no equal row in ``copy``, each copy row matching once.
+
+    Rows are compared by fingerprint: each side is reduced to counts per
+    fingerprint (combined on the executors before the shuffle), so only
+    fingerprints and counts move, never the rows themselves.
+    """
+    a = source.groupBy(row_fingerprint(source).alias("f")).agg(F.count(F.lit(1)).alias("n_src"))
+    b = copy.groupBy(row_fingerprint(copy).alias("f")).agg(F.count(F.lit(1)).alias("n_copy"))
+    joined = a.join(b, "f", "left")
+    short = F.greatest(F.col("n_src") - F.coalesce(F.col("n_copy"), F.lit(0)), F.lit(0))
+    return joined.agg(F.coalesce(F.sum(short), F.lit(0)).cast("bigint").alias("mismatches"))

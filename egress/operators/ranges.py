@@ -2,10 +2,10 @@
 
 ``plan_key_ranges`` cuts a table's key range into contiguous pieces of about
 a target row count, so a database table can be read by many tasks at once,
-each with its own ``WHERE lower <= key < upper``. It counts rows per key,
-range-partitions the counts, and gives each partition the running total of
-the partitions before it (one number per partition reaches the driver); no
-step sees more than its own partition.
+each with its own ``WHERE lower <= key < upper``. It range-partitions the
+keys once and gives each partition the running total of the partitions
+before it (one number per partition reaches the driver); no step sees more
+than its own partition. The final window runs over one row per piece.
 
 ``estimate_csv_row_bytes`` measures encoded CSV rows on a sample to choose
 how many rows fit into one output file.
@@ -27,35 +27,49 @@ FILE_BYTES = 100 * 1024 * 1024
 SAMPLE_ROWS = 200_000
 
 
+# Keys per range partition when planning pieces; bounds a task's sort.
+KEYS_PER_PARTITION = 4_000_000
+
+
 def plan_key_ranges(df: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """``piece, lower, upper, rows``: contiguous key ranges of about ``piece_rows`` rows.
 
     ``lower`` is inclusive, ``upper`` exclusive and null for the last piece.
-    All rows of one key value fall into one piece.
+    All rows of one key value fall into one piece. The keys are shuffled
+    once, by range; each partition then knows how many rows come before it.
     """
     spark = df.sparkSession
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    total = keys.count()
+    parts = max(1, spark.sparkContext.defaultParallelism, math.ceil(total / KEYS_PER_PARTITION))
     ranged = materialize(
         spark,
-        per_key.repartitionByRange(parts, key).sortWithinPartitions(key).withColumn("pid", F.spark_partition_id()),
+        keys.repartitionByRange(parts, key).sortWithinPartitions(key).withColumn("pid", F.spark_partition_id()),
     )
-    totals = {r["pid"]: r["t"] for r in ranged.groupBy("pid").agg(F.sum("n").alias("t")).collect()}
+    totals = {r["pid"]: r["t"] for r in ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("t")).collect()}
     offsets, running = {}, 0
     for pid in sorted(totals):
         offsets[pid] = running
         running += totals[pid]
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict[int, int] = {}
+        # Rows arrive sorted within the partition; a key's first row decides
+        # its piece, also when its rows span two batches.
+        seen = 0
+        last_key, last_slot = None, None
         for b in batches:
             if b.empty:
                 continue
             pid = int(b["pid"].iloc[0])
-            start = carry.get(pid, offsets.get(pid, 0))
-            before = start + b["n"].cumsum() - b["n"]
-            carry[pid] = start + int(b["n"].sum())
-            yield pd.DataFrame({"key": b[key], "n": b["n"], "slot": before // piece_rows})
+            start = offsets.get(pid, 0) + seen
+            seen += len(b)
+            counts = b.groupby(key, sort=True).size()
+            before = start + counts.cumsum() - counts
+            slots = (before // piece_rows).astype("int64")
+            if last_key is not None and counts.index[0] == last_key:
+                slots.iloc[0] = last_slot
+            last_key, last_slot = counts.index[-1], int(slots.iloc[-1])
+            yield pd.DataFrame({"key": counts.index.values, "n": counts.values.astype("int64"), "slot": slots.values})
 
     slots = ranged.mapInPandas(assign, f"key {df.schema[key].dataType.simpleString()}, n bigint, slot bigint")
     pieces = slots.groupBy("slot").agg(F.min("key").alias("lower"), F.sum("n").alias("rows"))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from egress.functions.paths import OUTPUTS
 from egress.operators import conform as cf
+from egress.operators.checks import missing_rows
 from egress.plans.deployment import RESEARCH_CATALOG, RESEARCH_SCHEMA, RESEARCH_SERVER
 from egress.plans.files import EmptyStagingError
 from egress.plans.package import (
@@ -260,8 +261,7 @@ def verify_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         out = f"{root}/roundtrip/{table}"
         csvsink.write_csv_table(src, out, table)
         back = csvsink.read_csv(spark, out, src.schema)
-        missing = src.exceptAll(back)
-        parts.append(missing.agg(F.count(F.lit(1)).alias("mismatches")).select(F.lit(table).alias("table_name"), "mismatches"))
+        parts.append(missing_rows(src, back).select(F.lit(table).alias("table_name"), "mismatches"))
     out = parts[0].unionByName(parts[1])
     return out.where(F.col("mismatches") > 0)
 

@@ -84,3 +84,19 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+# Rows of a metadata frame (paths, keys) small enough to broadcast: a few
+# hundred bytes per row keeps the broadcast within a few hundred MiB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_ROWS):
+    """Hint a broadcast for ``df`` when it has at most ``max_rows`` rows.
+
+    ``df`` should be materialised (its count is then cheap). Beyond the bound
+    the frame is returned unchanged and the join shuffles both sides.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

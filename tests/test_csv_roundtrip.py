@@ -122,3 +122,21 @@ def test_files_rotate_past_the_target_with_headers(spark):
     back = read_csv(spark, f"{folder}/big.*.csv", df.schema)
     assert back.count() == 5000 and back.distinct().count() == 5000
     assert max(size for _, size in files) < 200_000 + 2 * 210 * 100
+
+
+def test_missing_rows_counts_multiset_difference(spark):
+    from egress.operators.checks import missing_rows
+
+    # Made-up rows: a repeat, a null next to an empty string.
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, ""), (3, ""), (4, "z")], "k int, v string")
+    assert missing_rows(a, b).first()["mismatches"] == 2
+    assert missing_rows(a, a).first()["mismatches"] == 0
+
+
+def test_missing_rows_sees_where_a_null_is(spark):
+    from egress.operators.checks import missing_rows
+
+    a = spark.createDataFrame([(None, "a")], "x string, y string")
+    b = spark.createDataFrame([("a", None)], "x string, y string")
+    assert missing_rows(a, b).first()["mismatches"] == 1
