@@ -32,7 +32,8 @@ def release_files(listing: DataFrame) -> DataFrame:
 
 
 def zone_files(listing: DataFrame, zone: str) -> DataFrame:
-    return release_files(listing).where(F.col("zone") == zone)
+    """Release files of one zone; the plain path test reaches the scan as a pushed filter."""
+    return release_files(listing.where(F.col("path").contains(f"/{zone}/"))).where(F.col("zone") == zone)
 
 
 def release_inventory(listing: DataFrame) -> DataFrame:
