@@ -41,3 +41,14 @@ def latest_load_status(load_jobs: DataFrame) -> DataFrame:
 def resume_failed_loads(load_jobs: DataFrame) -> DataFrame:
     """Tables whose latest load job did not complete, so a rerun reloads exactly those."""
     return latest_load_status(load_jobs).where(F.col("last_status") != "completed")
+
+
+def load_durations(load_jobs: DataFrame) -> DataFrame:
+    """Per loaded table: completed loads and how long the latest completed one took."""
+    done = load_jobs.where((F.col("status") == "completed") & F.col("finished_at").isNotNull())
+    latest = F.max(F.struct("started_at", "job_uid", "finished_at"))
+    return done.groupBy(*LOAD_GROUP).agg(latest.alias("_l"), F.count(F.lit(1)).alias("completed_loads")).select(
+        *LOAD_GROUP,
+        "completed_loads",
+        (F.unix_micros(F.col("_l.finished_at")) - F.unix_micros(F.col("_l.started_at"))).cast("double").alias("_us"),
+    ).select(*LOAD_GROUP, "completed_loads", (F.col("_us") / F.lit(1_000_000.0)).alias("last_duration_seconds"))

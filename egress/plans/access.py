@@ -198,3 +198,21 @@ SELECT p.project_name,
 FROM p
 """,
 )
+
+
+def orphan_release_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    return acc.orphan_release_schemas(_requests(spark, folder), read_table(spark, folder, "source_tables"), DESTINATION_SERVER)
+
+
+ORPHAN_RELEASE_SCHEMAS_SQL = f"""
+WITH base AS (
+  SELECT DISTINCT table_schema, table_name FROM source_tables
+  WHERE server = '{DESTINATION_SERVER}' AND table_type = 'BASE TABLE'
+    AND table_schema NOT IN ('information_schema', 'pg_catalog', 'pg_toast', 'cron')
+), claimed AS (
+  SELECT DISTINCT schema_name FROM ({RELEASE_TABLES_SQL})
+)
+SELECT table_schema AS schema_name, count(*) AS tables FROM base
+WHERE table_schema NOT IN (SELECT schema_name FROM claimed)
+GROUP BY table_schema
+"""

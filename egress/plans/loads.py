@@ -34,3 +34,16 @@ GROUP BY project_name, start_time, dataset_name, table_name
 """
 
 RESUME_FAILED_LOADS_SQL = f"SELECT * FROM ({LATEST_LOAD_STATUS_SQL}) WHERE last_status <> 'completed'"
+
+
+def load_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return ld.load_durations(read_table(spark, folder, "load_jobs"))
+
+
+LOAD_DURATIONS_SQL = """
+SELECT project_name, start_time, dataset_name, table_name, count(*) AS completed_loads,
+       CAST(epoch_us(arg_max(finished_at, (started_at, job_uid))) - epoch_us(arg_max(started_at, (started_at, job_uid))) AS DOUBLE) / 1000000.0
+         AS last_duration_seconds
+FROM load_jobs WHERE status = 'completed' AND finished_at IS NOT NULL
+GROUP BY project_name, start_time, dataset_name, table_name
+"""

@@ -232,3 +232,6 @@ def table_column_plans(spark: SparkSession, folder: str, table: str, source: str
     names = tuple(r["column_name"] for r in rows)
     plans = column_plans(catalog, source, RESEARCH_SCHEMA, [TableRequest(table, names)])[table]
     return [plans[n] for n in names]
+
+
+CONFORM_NESTED_SQL = "SELECT record_id, CAST(to_json(tags) AS VARCHAR) AS tags_json, attributes FROM study_records"
