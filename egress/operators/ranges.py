@@ -103,8 +103,12 @@ def estimate_csv_row_bytes(
     else:
         sample = encoded.sample(fraction=fraction, seed=17)
     opts = {k: v for k, v in csv_options.items() if k not in ("header", "compression")}
-    line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in encoded.columns]), opts)
-    row = sample.agg(F.avg(F.octet_length(line) + 1).alias("b")).first()
+    # A row of nulls renders as a blank line, which to_csv returns as null
+    # although it declares a non-null result; a fixed last field (",x", two
+    # bytes) keeps every rendered line non-blank.
+    padded = F.struct(*[F.col(f"`{c}`") for c in encoded.columns], F.lit("x").alias("_pad"))
+    line_bytes = F.octet_length(F.to_csv(padded, opts)) - 2 + 1
+    row = sample.agg(F.avg(line_bytes).alias("b")).first()
     return float(row["b"] or 1.0), total
 
 

@@ -199,11 +199,16 @@ def package_release(
     source: str,
     release_root: str,
     max_parallel_tables: int = 4,
+    plans: dict[str, dict[str, ColumnPlan]] | None = None,
 ) -> list[StagedTable]:
-    """Check, extract, type and stage every requested table; swap the result into staging."""
+    """Check, extract, type and stage every requested table; swap the result into staging.
+
+    ``plans`` may carry catalog facts already looked up (see :func:`column_plans`).
+    """
     check_names(request)
     tables = request.merged_tables()
-    plans = column_plans(catalog_columns, source, request.schema, tables)
+    if plans is None:
+        plans = column_plans(catalog_columns, source, request.schema, tables)
     check_columns(plans, tables)
 
     run = uuid.uuid4().hex[:12]

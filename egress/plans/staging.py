@@ -280,9 +280,18 @@ def research_package_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def package_research_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Package every research request into its own staging folder; reject unknown names."""
+def package_research_requests(spark: SparkSession, folder: str, max_parallel: int = 4) -> DataFrame:
+    """Package every research request into its own staging folder; reject unknown names.
+
+    The catalog of the research schema is looked up once for all requests.
+    Releases run concurrently, one Spark job per table; requests that share
+    a staging folder (same project and start time) run in submission order,
+    so the later one replaces the earlier.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from egress.operators import requests as rq
+    from egress.plans.package import column_plans
 
     lines = research_package_requests(rq.resolve_headers(read_table(spark, folder, "release_requests")))
     lake_tables = read_table(spark, folder, "lakehouse_tables")
@@ -299,20 +308,20 @@ def package_research_requests(spark: SparkSession, folder: str) -> DataFrame:
             F.min_by("destination_format", "line_id").alias("format"),
             F.min("submitted_at").alias("submitted_at"),
             F.max("_bad").alias("bad"),
-            F.array_sort(
-                F.collect_list(F.struct("position", "line_id", "table_name", "column_name"))
-            ).alias("cols"),
+            F.array_sort(F.collect_list(F.struct("position", "line_id", "table_name", "column_name"))).alias("cols"),
         )
         .orderBy("submitted_at", "request_id")
         .collect()
     )
     root = _release_root(spark)
     catalog = catalog_with_nullability(read_table(spark, folder, "source_columns"), lake_tables)
-    out = []
-    for r in plan:
-        if r["bad"]:
-            out.append((r["request_id"], None, "rejected", None, None))
-            continue
+    research_tables = sorted({c["table_name"] for r in plan for c in r["cols"] if c["table_name"] is not None})
+    facts = {
+        src: column_plans(catalog, src, RESEARCH_SCHEMA, [TableRequest(t, ()) for t in research_tables])
+        for src in (RESEARCH_SERVER, RESEARCH_CATALOG)
+    }
+
+    def build(r) -> PackageRequest:
         tables: dict[str, list[str]] = {}
         for c in r["cols"]:
             if c["table_name"] is None or c["column_name"] is None:
@@ -320,21 +329,37 @@ def package_research_requests(spark: SparkSession, folder: str) -> DataFrame:
             cols = tables.setdefault(c["table_name"], [])
             if c["column_name"] not in cols:
                 cols.append(c["column_name"])
-        lake = (r["source_type"] or "").lower() == "databrickssql"
-        request = PackageRequest(
+        return PackageRequest(
             r["project"], r["start_time"], RESEARCH_SCHEMA,
             tuple(TableRequest(t, tuple(c)) for t, c in tables.items()),
             (r["format"] or "").lower(),
         )
-        try:
-            staged = package_release(
-                spark, request, folder_reader(spark, folder), catalog, RESEARCH_CATALOG if lake else RESEARCH_SERVER, root
-            )
-        except (InvalidRequestError, cf.MissingColumnsError):
-            out.append((r["request_id"], None, "rejected", None, None))
-            continue
-        out += [(r["request_id"], s.table_name, "staged", s.rows, s.n_columns) for s in staged]
-    return spark.createDataFrame(out, "request_id bigint, table_name string, status string, rows bigint, n_columns int")
+
+    def run(group):
+        out = []
+        for r in group:
+            if r["bad"]:
+                out.append((r["request_id"], None, "rejected", None, None))
+                continue
+            lake = (r["source_type"] or "").lower() == "databrickssql"
+            source = RESEARCH_CATALOG if lake else RESEARCH_SERVER
+            request = build(r)
+            try:
+                staged = package_release(
+                    spark, request, folder_reader(spark, folder), catalog, source, root, plans=facts[source]
+                )
+            except (InvalidRequestError, cf.MissingColumnsError):
+                out.append((r["request_id"], None, "rejected", None, None))
+                continue
+            out += [(r["request_id"], s.table_name, "staged", s.rows, s.n_columns) for s in staged]
+        return out
+
+    groups: dict[tuple, list] = {}
+    for r in plan:
+        groups.setdefault((r["project"], r["start_time"]), []).append(r)
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        results = [row for rows in pool.map(run, groups.values()) for row in rows]
+    return spark.createDataFrame(results, "request_id bigint, table_name string, status string, rows bigint, n_columns int")
 
 
 # ---------------------------------------------------------------------------

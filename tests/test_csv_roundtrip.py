@@ -140,3 +140,12 @@ def test_missing_rows_sees_where_a_null_is(spark):
     a = spark.createDataFrame([(None, "a")], "x string, y string")
     b = spark.createDataFrame([("a", None)], "x string, y string")
     assert missing_rows(a, b).first()["mismatches"] == 1
+
+
+def test_size_estimate_survives_rows_of_nulls(spark):
+    from egress.operators.ranges import estimate_csv_row_bytes
+    from egress.sinks.csv import WRITE_OPTIONS
+
+    df = spark.createDataFrame([(None, None), (None, None), ("ab", None)], "a string, b string")
+    avg, rows = estimate_csv_row_bytes(df, WRITE_OPTIONS)
+    assert rows == 3 and abs(avg - (2 + 2 + 4) / 3) < 1e-9
