@@ -149,3 +149,15 @@ def test_size_estimate_survives_rows_of_nulls(spark):
     df = spark.createDataFrame([(None, None), (None, None), ("ab", None)], "a string, b string")
     avg, rows = estimate_csv_row_bytes(df, WRITE_OPTIONS)
     assert rows == 3 and abs(avg - (2 + 2 + 4) / 3) < 1e-9
+
+
+def test_one_column_keeps_nulls_and_empty_strings(spark):
+    # Made-up values: a null, an empty string, a quoted multi-line value.
+    df = spark.createDataFrame([("a",), (None,), ("",), ('x "y"\nz',), (None,), ("\r",), (" p ",)], "v string")
+    folder = new_work_dir(spark, "csv-one")
+    write_csv_table(df, folder, "one")
+    back = read_csv(spark, f"{folder}/one.csv", df.schema)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    ints = spark.createDataFrame([(1,), (None,), (3,)], "a int")
+    write_csv_table(ints, folder, "ints")
+    assert sorted(read_csv(spark, f"{folder}/ints.csv", ints.schema).collect(), key=repr) == sorted(ints.collect(), key=repr)
