@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from egress.operators.conform import null_counts
 
-# Relative standard deviation of the distinct-count sketch; errors beyond
-# about 2.5 times this are very unlikely.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch (2^13
+# registers, about 1.15% error): a 5% error is about four standard errors.
+DISTINCT_RSD = 0.015
 
 
 def check_not_null(df: DataFrame, table: str, not_null_columns: Sequence[str]) -> DataFrame:
