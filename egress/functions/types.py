@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 SQL_DIALECTS = ("postgresql", "mysql", "mssql")
 LAKEHOUSE_DIALECT = "databrickssql"
 
-# Type names every SQL dialect shares: the extra dialect table of the release
-# service, then the standard SQL names that its SQL toolkit resolves by name.
+# Type names every SQL dialect shares: dialect-specific names first, then the
+# standard SQL names.
 COMMON_SQL_TYPES = {
     "SMALLSERIAL": "smallint",
     "TINYINT": "int",
@@ -149,16 +149,6 @@ LAKEHOUSE_TYPES = {
 NESTED_LAKEHOUSE_TYPES = ("ARRAY", "MAP", "STRUCT")
 DECIMAL_NAMES = ("DECIMAL", "NUMERIC")
 
-# Type families that become text on purpose: text, JSON, UUID, enumerations,
-# spatial, network, XML, time of day and variant-like catalog types.
-STRING_BY_DESIGN = frozenset(
-    name
-    for table in (COMMON_SQL_TYPES, LAKEHOUSE_TYPES)
-    for name, target in table.items()
-    if target == "string"
-)
-
-
 def type_table() -> dict[str, str]:
     """The whole lookup keyed ``'<dialect>|<TYPE NAME>'``."""
     table: dict[str, str] = {}

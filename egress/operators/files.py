@@ -14,7 +14,7 @@ import fnmatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from egress.functions.paths import OUTPUTS, RELEASE, RELEASE_FILE, parse_release_paths
+from egress.functions.paths import RELEASE, RELEASE_FILE, parse_release_paths
 
 DIGEST_BITS = 512
 
@@ -152,7 +152,3 @@ def promotion_plan(listing: DataFrame, releases: DataFrame | None = None) -> Dat
         F.col("_prod_hash").isNotNull().alias("replaced"),
         (F.coalesce(F.col("_prod_hash") == F.col("hash_value"), F.lit(False))).alias("unchanged"),
     )
-
-
-def manifest_path(relative: str) -> str:
-    return OUTPUTS + relative
