@@ -51,10 +51,15 @@ def package_report(listing: DataFrame) -> DataFrame:
     return zone_files(listing, "staging").select(*RELEASE_FILE).dropDuplicates()
 
 
-def checksum_manifest(listing: DataFrame, bits: int = DIGEST_BITS) -> DataFrame:
-    """SHA-2 digest and size of every production file, keyed by its manifest path."""
-    prod = with_digest(zone_files(listing, "production"), bits)
-    return prod.select(*RELEASE_FILE, "hash_value", "total_bytes")
+def checksum_manifest(listing: DataFrame, bits: int = DIGEST_BITS, releases: DataFrame | None = None) -> DataFrame:
+    """SHA-2 digest and size of every production file, keyed by its manifest path.
+
+    With ``releases`` only those releases' files are read and hashed.
+    """
+    prod = zone_files(listing, "production")
+    if releases is not None:
+        prod = prod.join(releases.select(*RELEASE).distinct(), RELEASE, "left_semi")
+    return with_digest(prod, bits).select(*RELEASE_FILE, "hash_value", "total_bytes")
 
 
 def _zone_digests(listing: DataFrame, zone: str) -> DataFrame:
@@ -135,9 +140,11 @@ def promotion_plan(listing: DataFrame, releases: DataFrame | None = None) -> Dat
     """
     staging = zone_files(listing, "staging")
     if releases is not None:
-        staging = staging.join(releases.select(*RELEASE).distinct(), RELEASE)
+        staging = staging.join(releases.select(*RELEASE).distinct(), RELEASE, "left_semi")
+    keys = staging.select(*RELEASE).distinct()
     staging = with_digest(staging)
-    prod = with_digest(zone_files(listing, "production")).select(
+    # Only production files of the releases being promoted are hashed.
+    prod = with_digest(zone_files(listing, "production").join(keys, RELEASE, "left_semi")).select(
         *RELEASE_FILE, F.col("hash_value").alias("_prod_hash"), F.col("total_bytes").alias("_prod_bytes")
     )
     plan = staging.join(prod, RELEASE_FILE, "left")
