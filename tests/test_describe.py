@@ -76,3 +76,56 @@ def test_describe_matches_brute_force(spark, folder_name):
         for r in jobs.describe_dataset(spark, folder).collect()
     }
     assert got == _expected_sql(folder)
+
+
+def _expected_lake(folder):
+    reqs = _rows(folder, "release_requests")
+    lake = _rows(folder, "lakehouse_tables")
+    by_req = {}
+    for r in reqs:
+        by_req.setdefault(r["request_id"], []).append(r)
+    out = {}
+    for rid, lines in by_req.items():
+        if lines[0]["kind"] != "validate" or (_first(lines, "source_type") or "").lower() != "databrickssql":
+            continue
+        catalog = _first(lines, "source_catalog")
+        sel = {(ln["schema_name"], ln["table_name"], ln["column_name"]) for ln in lines}
+        docs, comments = [], []
+        for t in sorted(lake, key=lambda t: t["name"]):
+            picks = [s for s in sel if t["catalog_name"] == catalog and t["schema_name"] == s[0] and s[1] in (None, t["name"])]
+            if not picks:
+                continue
+            comments.append(t["schema_comment"])
+            cols = [
+                (c["name"], c["comment"] or "", c["type_name"])
+                for c in (t["columns"] or [])
+                if any(cn in (None, c["name"]) for _, _, cn in picks)
+            ]
+            docs.append((t["name"], t["comment"] or "", cols))
+        comment = max([c for c in comments if c is not None], default="")
+        out[rid] = ("default_name", comment, min(lines, key=lambda x: x["line_id"])["schema_name"], docs)
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_lakehouse_describe_matches_brute_force(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    got = {
+        r["request_id"]: (
+            r["name"], r["description"], r["schema_name"],
+            [(t["name"], t["description"], [tuple(c) for c in t["columns"]]) for t in r["tables"]],
+        )
+        for r in jobs.describe_lakehouse_dataset(spark, folder).collect()
+    }
+    assert got == _expected_lake(folder)
+
+
+def test_unknown_format_is_rejected_before_writing(spark, odd):
+    from egress.sinks.formats import UnsupportedFormatError, write_named
+    from egress.session import new_work_dir
+    from egress.sources import hadoop_fs
+
+    target = new_work_dir(spark, "fmt")
+    with pytest.raises(UnsupportedFormatError):
+        write_named(spark.range(3), target, "UnsupportedType")
+    assert not hadoop_fs.exists(spark, target)
