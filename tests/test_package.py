@@ -102,3 +102,12 @@ def test_slice_release_manifest_matches_hashlib(spark, sf0001):
     want = read_table(spark, sf0001, "customer", ["c_custkey", "c_nationkey", "c_mktsegment"])
     assert customer.exceptAll(want).count() == 0 and want.exceptAll(customer).count() == 0
     assert not list_files(spark, f"{root}/staging/Pr004/20250205_010101").count()
+
+
+def test_unrequested_columns_never_reach_the_scan(spark, sf0001):
+    typed = typed_research_table(spark, sf0001, "study_persons")
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert read_schema == "struct<person_key:bigint,person_id:string,age:bigint>"
+    for hidden in ("postcode", "birth_year", "sex", "consent", "updated_at"):
+        assert hidden not in read_schema
