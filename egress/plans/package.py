@@ -18,6 +18,7 @@ the driver.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,13 +27,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from egress.functions import types as ty
 from egress.operators.conform import ColumnPlan, MissingColumnsError, conform_types, extract_columns
 from egress.sinks.csv import write_csv_table
 from egress.sinks.formats import write_bundle_table, write_named
 from egress.sources import hadoop_fs
-from egress.functions import types as ty
-
-import re
 
 SAFE_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
 
@@ -94,8 +93,8 @@ def column_plans(
 ) -> dict[str, dict[str, ColumnPlan]]:
     """Catalog facts of the requested tables: ``{table: {column: ColumnPlan}}``.
 
-    ``catalog_columns`` has the shape of :func:`egress.operators.catalog.type_inputs`
-    plus ``is_nullable``. Only the requested tables' rows reach the driver.
+    ``catalog_columns`` has the shape of :func:`catalog_with_nullability`.
+    Only the requested tables' rows reach the driver.
     """
     names = [t.name for t in tables]
     wanted = catalog_columns.where(
@@ -106,9 +105,7 @@ def column_plans(
     ).collect()
     rows = sorted(rows, key=lambda r: (r["table_name"], r["position"] if r["position"] is not None else 1 << 30))
     out: dict[str, dict[str, ColumnPlan]] = {n: {} for n in names}
-    found = set()
     for r in rows:
-        found.add(r["table_name"])
         out[r["table_name"]][r["column_name"]] = ColumnPlan(
             r["column_name"], r["spark_type"], r["type_name"] or "", bool(r["is_nullable"])
         )
