@@ -92,22 +92,22 @@ def estimate_csv_row_bytes(
     rows, which reads only the first input splits however large the table.
     ``encoded`` must hold only flat values (see ``flat_encoding``).
     """
-    total = encoded.count()
-    if total == 0:
-        return 1.0, 0
-    fraction = min(1.0, sample_rows / total)
-    if fraction >= 1.0:
-        sample = encoded
-    elif head_only:
-        sample = encoded.limit(sample_rows)
-    else:
-        sample = encoded.sample(fraction=fraction, seed=17)
     opts = {k: v for k, v in csv_options.items() if k not in ("header", "compression")}
     # A row of nulls renders as a blank line, which to_csv returns as null
     # although it declares a non-null result; a fixed last field (",x", two
     # bytes) keeps every rendered line non-blank.
     padded = F.struct(*[F.col(f"`{c}`") for c in encoded.columns], F.lit("x").alias("_pad"))
     line_bytes = F.octet_length(F.to_csv(padded, opts)) - 2 + 1
+    if head_only:
+        # One job: when the head holds fewer rows than asked, it is the table.
+        head = encoded.limit(sample_rows).agg(F.avg(line_bytes).alias("b"), F.count(F.lit(1)).alias("n")).first()
+        total = int(head["n"]) if head["n"] < sample_rows else encoded.count()
+        return float(head["b"] or 1.0), total
+    total = encoded.count()
+    if total == 0:
+        return 1.0, 0
+    fraction = min(1.0, sample_rows / total)
+    sample = encoded if fraction >= 1.0 else encoded.sample(fraction=fraction, seed=17)
     row = sample.agg(F.avg(line_bytes).alias("b")).first()
     return float(row["b"] or 1.0), total
 
