@@ -191,16 +191,24 @@ def publish_folder_release(spark: SparkSession, root: str, project: str, start_t
     pairs = files.withColumn("target_path", F.concat(F.lit(production + "/"), F.col("relative_path")))
     parts = max(1, min(spark.sparkContext.defaultParallelism, files.count()))
     copied = materialize(spark, copy_files(pairs, parts))
-    check = file_digests(copied.select(F.col("target_path").alias("path")), 512, parts).withColumnRenamed("hash_value", "_back")
-    bad = copied.join(check, copied.target_path == check.path, "left").where(
+    # Read every copy back; its digest both verifies the copy and enters the manifest.
+    back = materialize(
+        spark,
+        file_digests(copied.select(F.col("target_path").alias("path")), 512, parts).withColumnRenamed("hash_value", "_back"),
+    )
+    bad = copied.join(back, copied.target_path == back.path, "left").where(
         F.col("_back").isNull() | (F.col("_back") != F.col("hash_value"))
     )
     if bad.limit(1).count():
         raise RuntimeError("copied bytes differ from the staged files; staging was left as it was")
     prod_files = list_files(spark, production)
+    earlier = prod_files.join(back.select("path"), "path", "left_anti")
+    digests = back.select("path", F.col("_back").alias("hash_value"), "total_bytes").unionByName(
+        file_digests(earlier, 512, parts)
+    )
     manifest = materialize(
         spark,
-        file_digests(prod_files, 512, parts).join(prod_files.select("path", "relative_path"), "path").select(
+        digests.join(prod_files.select("path", "relative_path"), "path").select(
             F.col("relative_path").alias("file_path"), "hash_value", "total_bytes"
         ),
     )
