@@ -138,7 +138,7 @@ def run_request_intake(
     def handle(batch: DataFrame, batch_id: int) -> None:
         intake.write_batch(batch, batch_id)
         touched = batch.select("request_id").distinct()
-        all_lines = intake.current(line_schema).join(touched, "request_id", "left_semi")
+        all_lines = intake.current(line_schema, only=touched)
         found = rq.validate_all_requests(all_lines, tables_index, columns_index)
         findings.write_batch(found, batch_id, touched)
 

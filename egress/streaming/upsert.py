@@ -56,8 +56,12 @@ class UpsertTable:
             f"{self.path}/touched/batch={batch_id}/attempt={attempt}"
         )
 
-    def current(self, schema: str) -> DataFrame:
-        """The newest rows per key (``schema`` describes the row columns)."""
+    def current(self, schema: str, only: DataFrame | None = None) -> DataFrame:
+        """The newest rows per key (``schema`` describes the row columns).
+
+        ``only`` (a frame of some row columns) keeps just the rows matching
+        it, before the newest rows are picked.
+        """
         touched = self._committed("touched")
         rows = self._committed("rows")
         batches = sorted(b for b in touched if b in rows)
@@ -66,11 +70,14 @@ class UpsertTable:
         t = self.spark.read.parquet(*[touched[b] for b in batches]).withColumn(
             "batch", F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("int")
         )
-        latest = t.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         r = (
             self.spark.read.schema(schema)
             .parquet(*[rows[b] for b in batches])
             .withColumn("batch", F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("int"))
         )
+        if only is not None:
+            r = r.join(only, only.columns, "left_semi")
+            t = t.join(r.select(*self.key).distinct(), self.key, "left_semi")
+        latest = t.groupBy(*self.key).agg(F.max("batch").alias("batch"))
         cond = [r[k].eqNullSafe(latest[k]) for k in self.key] + [r["batch"] == latest["batch"]]
         return r.join(latest, cond, "left_semi").drop("batch")
