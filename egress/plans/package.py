@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from egress.functions import types as ty
 from egress.operators.conform import ColumnPlan, MissingColumnsError, conform_types, extract_columns
-from egress.sinks.csv import write_csv_table
+from egress.sinks.csv import write_csv_table_counted
 from egress.sinks.formats import write_bundle_table, write_named
 from egress.sources import hadoop_fs
 
@@ -175,12 +175,12 @@ def release_dirs(release_root: str, request: PackageRequest, run: str) -> dict[s
 
 def write_table(df: DataFrame, outputs: str, schema: str, table: str, fmt: str) -> tuple[int, list[str]]:
     """Write one typed table under ``outputs``; returns its row count and file names."""
-    obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     fmt = fmt.lower()
     if fmt == "csv":
-        files = write_csv_table(counted, f"{outputs}/{schema}", table)
-        return int(obs.get["rows"]), [f"{schema}/{n}" for n, _ in files]
+        files, rows = write_csv_table_counted(df, f"{outputs}/{schema}", table)
+        return rows, [f"{schema}/{n}" for n, _ in files]
+    obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "duckdb":
         write_bundle_table(counted, outputs, schema, table)
     else:
