@@ -111,3 +111,16 @@ def test_unrequested_columns_never_reach_the_scan(spark, sf0001):
     assert read_schema == "struct<person_key:bigint,person_id:string,age:bigint>"
     for hidden in ("postcode", "birth_year", "sex", "consent", "updated_at"):
         assert hidden not in read_schema
+
+
+def test_second_publish_fails_on_empty_staging_and_changes_nothing(spark, sf0001):
+    from egress.plans.files import EmptyStagingError
+
+    root = _root(spark)
+    staging.minimum_slice_release(spark, sf0001, root)
+    prod = f"{root}/production/Pr004/20250205_010101"
+    before = sorted((r["relative_path"], r["total_bytes"]) for r in list_files(spark, prod).collect())
+    with pytest.raises(EmptyStagingError, match="No files found in Staging"):
+        staging.publish_folder_release(spark, root, "Pr004", "20250205_010101")
+    after = sorted((r["relative_path"], r["total_bytes"]) for r in list_files(spark, prod).collect())
+    assert before == after and len(before) == 2
