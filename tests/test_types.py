@@ -54,6 +54,14 @@ def test_every_table_entry_resolves_to_its_target(spark):
         (("databrickssql", "VARIANT", "variant", None, None), "string"),
         (("mssql", "hierarchyid", None, None, None), "string"),
         (("postgresql", None, "custom", None, None), "string"),
+        (("mssql", "money", "money", 19, 4), "decimal(21,4)"),
+        (("mssql", "smallmoney", "smallmoney", 10, 4), "decimal(10,4)"),
+        (("postgresql", "interval", "interval", None, None), "interval day to second"),
+        (("postgresql", "timetz", "timetz", None, None), "string"),
+        (("mysql", "year", "year(4)", None, None), "int"),
+        (("mssql", "datetimeoffset", "datetimeoffset(7)", None, None), "timestamp"),
+        (("postgresql", "jsonb", "jsonb", None, None), "string"),
+        (("postgresql", "bytea", "bytea", None, None), "binary"),
     ],
 )
 def test_named_cases(spark, row, expected):
