@@ -53,14 +53,14 @@ def draw(word: Column, log_weight: Column, sample: int) -> Column:
     r = -F.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
     b = _uniform(first, 42, 22)
     log_c = F.log(-F.log(_uniform(second, 0, 32) * _uniform(second, 32, 32)))
-    return log_c - r * (F.floor(log_weight / r + b) - b) - r
+    return (log_c - r * (F.floor(log_weight / r + b) - b) - r).cast("float")
 
 
 def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys, copies, fingerprint`` for each combination of ``keys`` in ``texts``, which has a column ``text``.
+    """``keys, copies, signature`` for each combination of ``keys`` in ``texts``, which has a column ``text``.
 
-    Rows with equal keys must have equal texts; ``copies`` counts them. A text
-    without words has a fingerprint of zeros.
+    Rows with equal keys must have equal texts; ``copies`` counts them. The
+    signature has two bytes per sample, all zero for a text without words.
     """
     words = texts.select(*keys, F.posexplode_outer(word_weights(F.col("text"))).alias("at", "word"))
     words = words.select(
@@ -71,10 +71,15 @@ def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
         *(F.min(draw(F.col("h"), F.col("log_w"), k)).alias(f"s{k}") for k in range(samples)),
     )
     digits = [
-        F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(f"s{k}"), F.lit(16**DIGITS))), DIGITS, "0")) for k in range(samples)
+        F.lpad(F.hex(F.pmod(F.xxhash64(f"s{k}"), F.lit(16**DIGITS))), DIGITS, "0") for k in range(samples)
     ]
     blank = F.lit("0" * DIGITS * samples)
-    return drawn.select(*keys, "copies", F.when(F.col("s0").isNull(), blank).otherwise(F.concat(*digits)).alias("fingerprint"))
+    signature = F.when(F.col("s0").isNull(), blank).otherwise(F.concat(*digits))
+    return drawn.select(*keys, "copies", F.unhex(signature).alias("signature"))
+
+
+def fingerprint(signature: Column) -> Column:
+    return F.lower(F.hex(signature))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
@@ -84,17 +89,12 @@ def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     return sum(same[1:], same[0]) / samples
 
 
-def followers(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id, cut``: the next larger ``doc_id`` (after the largest: the smallest), null first.
-
-    ``cut`` is a quarter of the characters of the longest text with that ``doc_id``.
-    """
-    cut = F.floor(F.coalesce(F.char_length("text"), F.lit(0)) / 4)
-    ids = with_row_number(docs.groupBy("doc_id").agg(F.max(cut).alias("cut")), [F.asc_nulls_first("doc_id")], "row")
-    ids = store(ids, "followers")
-    total = ids.count()
-    following = ids.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("row") - 1, F.lit(max(total, 1))).alias("row"))
-    return store(ids.join(following, "row").drop("row"), "followers")
+def followers(keys: DataFrame) -> DataFrame:
+    """``key, cut, next_key``: each key of ``keys`` (``key, cut``) with the next larger one, after the largest the smallest."""
+    rows = store(with_row_number(keys, [F.col("key")], "row"), "followers")
+    total = max(rows.count(), 1)
+    following = rows.select(F.col("key").alias("next_key"), F.pmod(F.col("row") - 1, F.lit(total)).alias("row"))
+    return store(rows.join(following, "row").drop("row"), "followers")
 
 
 def compare_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -105,50 +105,55 @@ def compare_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``. A null text counts as empty, and texts without words
     are alike. Where several rows share a ``doc_id``, the smallest start and the
-    smallest fingerprint stand for the next document.
+    smallest fingerprint stand for the next document. A null ``doc_id`` comes first.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    links = followers(docs)
-    # One start per document, from the row of the next one.
+    # Both joins below take the same columns, partitioned by a key that is never
+    # null, so the texts are shuffled once.
+    no_id = F.lit(-(1 << 63))
+    docs = docs.select(F.coalesce("doc_id", no_id).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    cut = F.floor(F.char_length("text") / 4).cast("int")
+    links = followers(docs.groupBy("key").agg(F.max(cut).alias("cut")))
     starts = (
-        docs.withColumnRenamed("doc_id", "id")
-        .join(links, F.col("id").eqNullSafe(F.col("next_id")))
-        .select(F.col("doc_id").alias("of"), F.substring("text", F.lit(1), F.col("cut").cast("int")).alias("start"))
+        docs.join(links.withColumnRenamed("key", "of").hint("shuffle_hash"), F.col("key") == F.col("next_key"))
+        .select("of", F.substring("text", F.lit(1), F.col("cut")).alias("start"))
         .groupBy("of")
         .agg(F.min("start").alias("start"))
     )
-    n = F.char_length("text")
-    cut = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("start", F.lit(1), cut))
-    pairs = (
-        docs.join(starts.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("of")))
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.char_length("text") - cut), F.substring("start", F.lit(1), cut)
+    )
+    sides = F.array(
+        F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text"))
+    )
+    texts = (
+        docs.join(starts.hint("shuffle_hash"), F.col("key") == F.col("of"))
         .withColumn("edited", edited)
         .select(
-            "doc_id",
-            n.cast("long").alias("n_chars"),
+            "key",
+            F.char_length("text").cast("long").alias("n_chars"),
             F.xxhash64("text").alias("text_key"),
             F.unhex(F.sha2("edited", 256)).alias("edited_sha"),
-            F.explode(F.array(F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("one"),
+            F.explode(sides).alias("one"),
         )
     )
-    keys = ["doc_id", "n_chars", "text_key", "edited_sha"]
-    made = store(signatures(pairs.select(*keys, "one.*"), [*keys, "side"], samples), "signatures")
+    row = ["key", "n_chars", "text_key", "edited_sha"]
+    made = store(signatures(texts.select(*row, "one.*"), [*row, "side"], samples), "signatures")
     own = made.where("side = 0").drop("side")
-    other = made.where("side = 1").select(*(F.col(k).alias(f"other_{k}") for k in keys), F.col("fingerprint").alias("edited_fingerprint"))
-    same = [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys]
+    changed = made.where("side = 1").select(*row, F.col("signature").alias("edited_signature"))
     following = (
-        own.groupBy(F.col("doc_id").alias("id"))
-        .agg(F.min("fingerprint").alias("next_fingerprint"))
-        .join(links, F.col("id").eqNullSafe(F.col("next_id")))
-        .select(F.col("doc_id").alias("of"), "next_fingerprint")
+        own.groupBy(F.col("key").alias("next_key"))
+        .agg(F.min("signature").alias("next_signature"))
+        .join(links, "next_key")
+        .select("key", "next_signature")
     )
-    result = own.join(other, same).join(following, F.col("doc_id").eqNullSafe(F.col("of")))
-    return result.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        "doc_id",
+    result = own.join(changed, row).join(following, "key")
+    one, other, next_ = (fingerprint(F.col(c)) for c in ("signature", "edited_signature", "next_signature"))
+    return result.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(
+        F.nullif("key", no_id).alias("doc_id"),
         "n_chars",
         F.lower(F.hex("edited_sha")).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint"), samples).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint"), samples).alias("near_next"),
+        one.alias("fingerprint"),
+        other.alias("edited_fingerprint"),
+        likeness(one, other, samples).alias("near_edited"),
+        likeness(one, next_, samples).alias("near_next"),
     )
