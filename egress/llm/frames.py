@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from egress.session import new_work_dir, ship_package
 
-# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+# Rows whose texts are worked on at once.
+SLICE_ROWS = 2_000
+# Anything but ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -75,7 +77,8 @@ def map_texts(
     fields = list(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Short slices bound what a task holds besides the batch itself.
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             made = function(batch.column(names.index(text)).to_pylist())
             arrays = [a.cast(f.type) if a.type != f.type else a for a, f in zip(made, fields)]
             yield pa.RecordBatch.from_arrays(

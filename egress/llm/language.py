@@ -26,8 +26,9 @@ from egress.session import ship_package
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 SWITCH = 8.0
-# Characters handled at once; a longer text is handled whole.
+# Characters whose words are labelled at once, and split at once; a longer text is handled whole.
 CHUNK_CHARS = 4_000_000
+PIECE_CHARS = 400_000
 # A script belongs to a language that writes at least this share of its letters in it.
 SCRIPT_SHARE = 0.02
 
@@ -131,10 +132,10 @@ def _split_words(texts: list[str | None]) -> _Words:
     return _Words(text, start - offsets[text], at[last] - offsets[text], script, first, triples)
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
+def _chunks(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
     chunk, chars = [], 0
     for t in texts:
-        if chunk and chars + len(t or "") > CHUNK_CHARS:
+        if chunk and chars + len(t or "") > size:
             yield chunk
             chunk, chars = [], 0
         chunk.append(t)
@@ -155,7 +156,7 @@ def train(docs: DataFrame, label: str = "lang") -> LanguageModel:
         for batch in batches:
             langs = batch.column(1).to_pylist()
             row = 0
-            for chunk in _chunks(batch.column(0).to_pylist()):
+            for chunk in _chunks(batch.column(0).to_pylist(), PIECE_CHARS):
                 words = _split_words(chunk)
                 of_chunk = np.array(langs[row : row + len(chunk)], dtype=object)
                 row += len(chunk)
@@ -230,22 +231,46 @@ def _best_languages(scores: np.ndarray, lengths: np.ndarray, switch: float) -> n
     return result
 
 
+@dataclass(frozen=True)
+class _Placed:
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    letters: np.ndarray
+
+
+def _scored_words(texts: list[str | None], model: LanguageModel) -> tuple[_Placed, np.ndarray]:
+    """The words of ``texts``, in order, and each one's score in every language."""
+    parts, scores, before = [], [], 0
+    for piece in _chunks(texts, PIECE_CHARS):
+        words = _split_words(piece)
+        if len(words.first):
+            sums = np.add.reduceat(model.scores[words.triples], words.first, axis=0)
+            scores.append(sums + model.barred[words.script])
+            letters = np.diff(np.append(words.first, len(words.triples)))
+            parts.append((words.text + before, words.start, words.end, letters))
+        before += len(piece)
+    if not parts:
+        none = np.zeros(0, dtype=np.int64)
+        return _Placed(none, none, none, none), np.zeros((0, len(model.languages)), np.float32)
+    return _Placed(*(np.concatenate(p) for p in zip(*parts))), np.concatenate(scores)
+
+
 def label_texts(texts: list[str | None], model: LanguageModel, switch: float = SWITCH) -> list[pa.Array]:
     """The main language, its share of letters and the spans of each text."""
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
     mains, shares, span_counts, span_langs, span_starts, span_ends = [], [], [], [], [], []
-    for chunk in _chunks(texts):
-        words = _split_words(chunk)
-        n = len(words.first)
+    for chunk in _chunks(texts, CHUNK_CHARS):
+        words, scores = _scored_words(chunk, model)
+        n = len(words.text)
         if n == 0:
             mains.append(np.full(len(chunk), len(model.languages)))
             shares.append(np.zeros(len(chunk)))
             span_counts.append(np.zeros(len(chunk), dtype=np.int64))
             continue
-        scores = np.add.reduceat(model.scores[words.triples], words.first, axis=0) + model.barred[words.script]
         lang = _best_languages(scores, np.bincount(words.text, minlength=len(chunk)), switch)
         letters = np.zeros((len(chunk), len(model.languages)))
-        np.add.at(letters, (words.text, lang), np.diff(np.append(words.first, len(words.triples))))
+        np.add.at(letters, (words.text, lang), words.letters)
         sums = letters.sum(axis=1)
         mains.append(np.where(sums > 0, letters.argmax(axis=1), len(model.languages)))
         shares.append(letters.max(axis=1) / np.maximum(sums, 1))
