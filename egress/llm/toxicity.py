@@ -173,7 +173,7 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     for r in marked.collect():  # at most one row per example
         entries[tuple(sorted(Counter(r["terms"]).items()))] = [r["examples"], r["toxic"], r["doc_id"] if r["doc_id"] is not None else -1]
     examples_without, toxic_without, _ = entries.pop((), [0, 0, None])
-    average = (t + 1) / (n + 2)
+    average = t / n if n else 0.0
     order = sorted(entries)  # equal leading terms side by side keep the bounds of a block tight
     weights = np.zeros((len(order), len(terms)))
     for row, key in enumerate(order):
