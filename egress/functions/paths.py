@@ -16,7 +16,7 @@ RELEASE = ["root", "project", "start_time"]
 RELEASE_FILE = RELEASE + ["file_path"]
 
 # /<mount>/<root>/<zone>/<project>/<start_time>/data/outputs/<relative>
-_RELEASE_PATH = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)$"
+_RELEASE_PATH = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)\z"
 
 
 def parse_release_paths(files: DataFrame, path_col: str = "path") -> DataFrame:
@@ -39,4 +39,4 @@ def release_path(mount: Column, root: Column, zone: Column, project: Column, sta
 
 
 def file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.regexp_extract(path, r"([^/]*)\z", 1)

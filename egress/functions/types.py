@@ -173,12 +173,6 @@ def normalise_dialect(dialect: Column) -> Column:
     return F.when(d == "sqlserver", F.lit("mssql")).otherwise(d)
 
 
-def mapped_type(dialect: Column, type_name: Column) -> Column:
-    """The table's target for a dialect and type name, or null without an entry."""
-    key = F.concat_ws("|", normalise_dialect(dialect), F.upper(type_name))
-    return F.try_element_at(_type_map_column(), key)
-
-
 _DECIMAL_TEXT = r"(?i)^\s*(?:decimal|numeric|dec)\s*\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)\s*$"
 
 
@@ -200,15 +194,26 @@ def decimal_type(type_text: Column, precision: Column, scale: Column) -> Column:
     return F.when(ok, F.format_string("decimal(%d,%d)", p, s)).otherwise(F.lit("string"))
 
 
+# Words of nested type texts and the names Spark's simple strings give them.
+NESTED_TYPE_WORDS = {
+    "array": "array", "map": "map", "struct": "struct", "string": "string", "varchar": "varchar", "char": "char",
+    "boolean": "boolean", "binary": "binary", "date": "date", "timestamp": "timestamp", "timestamp_ntz": "timestamp_ntz",
+    "byte": "tinyint", "tinyint": "tinyint", "short": "smallint", "smallint": "smallint", "integer": "int", "int": "int",
+    "long": "bigint", "bigint": "bigint", "real": "float", "float": "float", "double": "double",
+    "decimal": "decimal", "numeric": "decimal", "dec": "decimal",
+}
+
+
 def nested_type_text(type_text: Column) -> Column:
-    """Spark's simple string for a lakehouse array, map or struct type text."""
+    """Spark's simple string for a lakehouse array, map or struct type text.
+
+    Only words in the place of a type are translated; field names, which a
+    colon follows, stay as they are.
+    """
     t = F.regexp_replace(F.trim(type_text), r"\s+", "")
-    t = F.regexp_replace(t, r"(?i)\binteger\b", "int")
-    t = F.regexp_replace(t, r"(?i)\blong\b", "bigint")
-    t = F.regexp_replace(t, r"(?i)\bshort\b", "smallint")
-    t = F.regexp_replace(t, r"(?i)\bbyte\b", "tinyint")
-    t = F.regexp_replace(t, r"(?i)\breal\b", "float")
-    return F.when(t.rlike(r"(?i)^(array|map|struct)<.*>$"), t).otherwise(F.lit("string"))
+    for word, name in NESTED_TYPE_WORDS.items():
+        t = F.regexp_replace(t, rf"(?i)(?<=^|[<,:]){word}(?=[<>,(]|$)", name)
+    return F.when(t.rlike(r"^(array|map|struct)<.*>$"), t).otherwise(F.lit("string"))
 
 
 def type_table_frame(spark) -> DataFrame:
@@ -241,7 +246,7 @@ def with_spark_type(
         {
             "_k_dialect": d,
             "_k_name": upper,
-            "_k_elem": F.when((d == "postgresql") & upper.startswith("_"), F.substring(upper, 2, 1000)),
+            "_k_elem": F.when((d == "postgresql") & upper.startswith("_"), F.substring(upper, F.lit(2), F.length(upper))),
         }
     )
     main = table.withColumnsRenamed({"_t_dialect": "_m_dialect", "_t_name": "_m_name", "_t_target": "_mapped"})
@@ -263,35 +268,3 @@ def with_spark_type(
         cols[default_flag] = ~F.coalesce(decimal | nested | pg_array, F.lit(False)) & F.col("_mapped").isNull()
     helpers = ["_k_dialect", "_k_name", "_k_elem", "_m_dialect", "_m_name", "_mapped", "_e_dialect", "_e_name", "_elem_mapped"]
     return joined.withColumns(cols).drop(*helpers)
-
-
-def spark_type(dialect: Column, type_name: Column, type_text: Column, precision: Column, scale: Column) -> Column:
-    """The portable Spark type (simple string) of one catalog column.
-
-    PostgreSQL array types (``_text``) map to arrays of their element type.
-    """
-    upper = F.upper(type_name)
-    d = normalise_dialect(dialect)
-    pg_array_elem = F.when((d == "postgresql") & upper.startswith("_"), mapped_type(dialect, F.substring(upper, 2, 1000)))
-    return (
-        F.when(upper.isin(*DECIMAL_NAMES), decimal_type(type_text, precision, scale))
-        .when((d == LAKEHOUSE_DIALECT) & upper.isin(*NESTED_LAKEHOUSE_TYPES), nested_type_text(type_text))
-        .when(pg_array_elem.isNotNull(), F.concat(F.lit("array<"), pg_array_elem, F.lit(">")))
-        .otherwise(F.coalesce(mapped_type(dialect, type_name), F.lit("string")))
-    )
-
-
-def resolves_by_default(dialect: Column, type_name: Column) -> Column:
-    """True where a type name has no entry and falls back to ``string``.
-
-    Decimal names, PostgreSQL arrays of a known element type and lakehouse
-    nested types are resolved by rule, not by the string default.
-    """
-    upper = F.upper(type_name)
-    d = normalise_dialect(dialect)
-    by_rule = (
-        upper.isin(*DECIMAL_NAMES)
-        | ((d == LAKEHOUSE_DIALECT) & upper.isin(*NESTED_LAKEHOUSE_TYPES))
-        | ((d == "postgresql") & upper.startswith("_") & mapped_type(dialect, F.substring(upper, 2, 1000)).isNotNull())
-    )
-    return ~F.coalesce(by_rule, F.lit(False)) & mapped_type(dialect, type_name).isNull()

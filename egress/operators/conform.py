@@ -27,6 +27,9 @@ class MissingColumnsError(ValueError):
         super().__init__(f"table {table!r} has no column(s) {self.missing}; available: {self.available}")
 
 
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
 @dataclass(frozen=True)
 class ColumnPlan:
     """How one output column is produced: its name, Spark type and source type name."""
@@ -46,8 +49,20 @@ def extract_columns(df: DataFrame, table: str, columns: Sequence[str]) -> DataFr
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def conform_column(c: Column, plan: ColumnPlan) -> Column:
+def conform_column(c: Column, plan: ColumnPlan, source: T.DataType | None = None) -> Column:
+    """The column in its declared type; a value that the type cannot hold unchanged fails the run.
+
+    ``source`` is the column's present type. This holds whatever the session
+    says about casts. Text may be written in other ways (``007``) and only has to be readable.
+    """
     out = c.cast(plan.spark_type)
+    if source is not None and source.simpleString() != plan.spark_type:
+        out = c.try_cast(plan.spark_type)
+        changed = out.isNull()
+        if isinstance(source, T.NumericType) and plan.spark_type.split("(")[0] in NUMERIC_TYPES:
+            changed = changed | ~out.eqNullSafe(c)
+        message = F.concat(F.lit(f"column {plan.name}: value does not fit {plan.spark_type}: "), c.cast("string"))
+        out = F.when(c.isNotNull() & changed, F.raise_error(message)).otherwise(out)
     if plan.source_type.upper() in UUID_TYPE_NAMES:
         out = F.lower(out)
     return out.alias(plan.name)
@@ -55,7 +70,7 @@ def conform_column(c: Column, plan: ColumnPlan) -> Column:
 
 def conform_types(df: DataFrame, plans: Sequence[ColumnPlan]) -> DataFrame:
     """Cast each column to its declared type; UUIDs are lower-cased; nulls stay null."""
-    return df.select(*[conform_column(F.col(f"`{p.name}`"), p) for p in plans])
+    return df.select(*[conform_column(F.col(f"`{p.name}`"), p, df.schema[p.name].dataType) for p in plans])
 
 
 def _epoch_ntz() -> Column:

@@ -29,8 +29,9 @@ def open_registry(spark: SparkSession, folder: str, log_dir: str | None = None)
     )
 
 
-def _release_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return acc.release_tables(_requests(spark, folder), read_table(spark, folder, "source_tables"), DESTINATION_SERVER)
+def _release_tables(spark: SparkSession, folder: str, requests: DataFrame | None = None) -> DataFrame:
+    """Tables of the SQL releases that ``requests`` (default: all requests of the folder) publish."""
+    return acc.release_tables(requests or _requests(spark, folder), read_table(spark, folder, "source_tables"), DESTINATION_SERVER)
 
 
 def release_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +71,11 @@ FROM rel JOIN s ON starts_with(lower(table_schema), lower(project_name || '_' ||
 """
 
 
-def register_release_resources(spark: SparkSession, folder: str, registry: Registry) -> DataFrame:
+def register_release_resources(
+    spark: SparkSession, folder: str, registry: Registry, requests: DataFrame | None = None
+) -> DataFrame:
     """Report and append one resource per release table; returns the report, materialised."""
-    report, new_rows = acc.register_resources(_release_tables(spark, folder), registry.resources())
+    report, new_rows = acc.register_resources(_release_tables(spark, folder, requests), registry.resources())
     report = materialize(spark, report)
     registry.append_resources(new_rows)
     return report
@@ -91,9 +94,11 @@ REGISTER_RESOURCES_SQL = RELEASE_TABLES_SQL.replace(
 )
 
 
-def grant_release_access(spark: SparkSession, folder: str, registry: Registry) -> DataFrame:
+def grant_release_access(
+    spark: SparkSession, folder: str, registry: Registry, requests: DataFrame | None = None
+) -> DataFrame:
     """Plan and append the grants SQL releases still need; returns the planned rows."""
-    projects = acc.sql_publish_releases(_requests(spark, folder)).select("project_name")
+    projects = acc.sql_publish_releases(requests or _requests(spark, folder)).select("project_name")
     planned = materialize(spark, acc.plan_grants(projects, registry.grants()))
     registry.append_grants(acc.grant_rows(planned))
     return planned
@@ -144,15 +149,17 @@ def audit_project_grants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def publish_sql_releases(spark: SparkSession, folder: str, registry: Registry) -> DataFrame:
-    """Register every SQL release's tables and grants; one row per project and table."""
+def publish_sql_releases(
+    spark: SparkSession, folder: str, registry: Registry, requests: DataFrame | None = None
+) -> DataFrame:
+    """Register the tables and grants of the SQL releases that ``requests`` publish; one row per project and table."""
     from pyspark.sql import functions as F
 
     from egress.functions import names as nm
 
-    tables = _release_tables(spark, folder)
-    register_release_resources(spark, folder, registry)
-    grant_release_access(spark, folder, registry)
+    tables = _release_tables(spark, folder, requests)
+    register_release_resources(spark, folder, registry, requests)
+    grant_release_access(spark, folder, registry, requests)
     return tables.select(
         "project_name",
         "start_time",

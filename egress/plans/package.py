@@ -33,7 +33,7 @@ from egress.sinks.csv import write_csv_table_counted
 from egress.sinks.formats import write_bundle_table, write_named
 from egress.sources import hadoop_fs
 
-SAFE_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
+SAFE_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 FILE_FORMATS = ("csv", "duckdb", "parquet", "json", "orc")
 
@@ -79,7 +79,7 @@ SourceReader = Callable[[str, str], DataFrame]
 
 def check_names(request: PackageRequest) -> None:
     for label, value in (("project", request.project), ("start time", request.start_time)):
-        if not SAFE_NAME.match(value or ""):
+        if not SAFE_NAME.fullmatch(value or ""):
             raise InvalidRequestError(f"{label} {value!r} may only use A-Z, a-z, 0-9, '_' and '-'")
     for value in [request.schema, *[t.name for t in request.tables]]:
         if "/" in value or "\\" in value or ".." in value:

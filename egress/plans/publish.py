@@ -17,7 +17,7 @@ from egress.functions import names as nm
 from egress.functions.paths import RELEASE
 from egress.operators import files as fo
 from egress.plans.access import open_registry, publish_sql_releases
-from egress.plans.files import open_store, promote
+from egress.plans.files import open_store, publish_files
 from egress.session import materialize
 from egress.sources.tables import read_table
 
@@ -43,10 +43,17 @@ def publish_routes(requests: DataFrame) -> DataFrame:
     )
 
 
-def publish_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def publish_dataset(
+    spark: SparkSession, folder: str, registry_dir: str | None = None, manifest_dir: str | None = None
+) -> DataFrame:
+    """``request_id, route, items, error`` of every publish request.
+
+    ``registry_dir`` holds what earlier calls registered and ``manifest_dir`` gets
+    the checksum manifests; each is a new folder by default.
+    """
     routes = publish_routes(read_table(spark, folder, "release_requests"))
     store = open_store(spark, folder)
-    registry = open_registry(spark, folder)
+    registry = open_registry(spark, folder, registry_dir)
 
     files_reqs = routes.where((F.col("route") == "files") & F.col("error").isNull())
     w = Window.partitionBy(*RELEASE).orderBy("submitted_at", "request_id")
@@ -54,16 +61,23 @@ def publish_dataset(spark: SparkSession, folder: str) -> DataFrame:
     staged = fo.staged_releases(store.listing())
     promoting = firsts.join(staged, RELEASE).select("request_id", *RELEASE)
     promoting = materialize(spark, promoting)
-    if promoting.limit(1).count():
-        promote(store, promoting.select(*RELEASE))
-    prod_counts = (
-        fo.zone_files(store.listing(), "production").groupBy(*RELEASE).agg(F.count(F.lit(1)).alias("_files"))
-    )
+    if promoting.isEmpty():
+        files = fo.zone_files(store.listing(), "production")
+    else:
+        files = publish_files(store, promoting.select(*RELEASE), manifest_dir)
+    prod_counts = files.groupBy(*RELEASE).agg(F.count(F.lit(1)).alias("_files"))
     files_items = promoting.join(prod_counts, RELEASE, "left").select(
         "request_id", F.coalesce("_files", F.lit(0)).cast("bigint").alias("_items")
     )
 
-    sql_rows = publish_sql_releases(spark, folder, registry)
+    # Only accepted requests reach the registry: a refused one must not gain access.
+    accepted = routes.where((F.col("route") == "sql") & F.col("error").isNull()).select(
+        F.lit("publish").alias("kind"),
+        F.lit("postgresql").alias("destination_type"),
+        F.col("project").alias("project_name"),
+        "start_time",
+    )
+    sql_rows = publish_sql_releases(spark, folder, registry, materialize(spark, accepted))
     sql_counts = sql_rows.groupBy(F.col("project_name").alias("project"), "start_time").agg(F.count(F.lit(1)).alias("_sql"))
 
     out = routes.join(files_items, "request_id", "left").join(sql_counts, ["project", "start_time"], "left")

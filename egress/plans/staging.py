@@ -381,6 +381,7 @@ def load_sql_release(
     from egress.plans.package import check_names
     from egress.plans.research import typed_research_table
     from egress.sinks.jdbc import ensure_schema, load_table
+    from egress.sources.jdbc import qualified_name
     from egress.sources.jdbc import jdbc_reader
 
     check_names(request)
@@ -389,7 +390,7 @@ def load_sql_release(
     parts = []
     for t in request.merged_tables():
         name = load_table(typed_research_table(spark, folder, t.name, request), url, target, t.name, properties)
-        back = jdbc_reader(spark, url, properties).option("dbtable", name).load()
+        back = jdbc_reader(spark, url, properties).option("dbtable", qualified_name(spark, url, target, t.name)).load()
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     out = parts[0]
     for p in parts[1:]:

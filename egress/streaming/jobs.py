@@ -27,6 +27,7 @@ LOAD_STATUS_SCHEMA = (
     "last_status string, attempts bigint, last_started_at timestamp"
 )
 MANIFEST_SCHEMA = "root string, project string, start_time string, file_path string, hash_value string, total_bytes bigint"
+VERSIONED_MANIFEST_SCHEMA = MANIFEST_SCHEMA + ", modified_at timestamp"
 FINDINGS_SCHEMA = "request_id bigint, finding string, table_name string, column_name string"
 
 
@@ -90,18 +91,23 @@ def run_production_manifest(files: DataFrame, table: UpsertTable, checkpoint: st
     """Checksum production files as they land; a file seen before is not hashed again.
 
     Arrivals are deduplicated on ``(path, modified_at)`` in the stream's
-    state before hashing; a newer version of a path replaces the older row.
+    state before hashing. The version with the newest ``modified_at`` stands,
+    also when an older one arrives after it.
     """
-    fresh = files.dropDuplicates(["path", "modified_at"])
+    production = parse_release_paths(files).where(F.col("zone") == "production")
+    fresh = production.dropDuplicates(["path", "modified_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prod = parse_release_paths(batch).where(F.col("zone") == "production")
-        newest = prod.groupBy(*RELEASE_FILE).agg(F.max(F.struct("modified_at", "path", "content")).alias("_f"))
+        newest = batch.groupBy(*RELEASE_FILE).agg(F.max(F.struct("modified_at", "path", "content")).alias("_f"))
         rows = newest.select(
             *RELEASE_FILE,
             F.sha2(F.col("_f.content"), 512).alias("hash_value"),
             F.length("_f.content").cast("bigint").alias("total_bytes"),
+            F.col("_f.modified_at").alias("modified_at"),
         )
+        known = table.current(VERSIONED_MANIFEST_SCHEMA).select(*RELEASE_FILE, F.col("modified_at").alias("_known"))
+        late = F.coalesce(F.col("modified_at") < F.col("_known"), F.lit(False))
+        rows = rows.join(known, RELEASE_FILE, "left").where(~late).drop("_known")
         table.write_batch(rows, batch_id)
 
     return _start(fresh, handle, checkpoint, once)

@@ -14,7 +14,7 @@ from egress.plans import files, research, staging
 from egress.session import to_local_path
 from tests.conftest import data_root
 
-PATH = re.compile(r"^/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)$")
+PATH = re.compile(r"(?s)^/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)\Z")
 
 
 def _store(folder):

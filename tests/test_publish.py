@@ -11,8 +11,8 @@ import pytest
 from egress.plans import access, publish
 from tests.conftest import data_root
 
-SAFE = re.compile(r"^[A-Za-z0-9_-]+$")
-PATH = re.compile(r"^/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)$")
+SAFE = re.compile(r"[A-Za-z0-9_-]+\Z")
+PATH = re.compile(r"(?s)^/+[^/]+/([^/]+)/(staging|production)/([^/]+)/([^/]+)/data/outputs/(.+)\Z")
 
 
 def _rows(folder, name):
@@ -65,3 +65,35 @@ def test_publish_dataset_brute_force(spark, folder_name):
                 expected[rid] = ("files", len(z["production"]), None)
     got = {r["request_id"]: (r["route"], r["items"], r["error"]) for r in publish.publish_dataset(spark, folder).collect()}
     assert got == expected
+
+
+def test_refused_requests_gain_no_access_and_files_get_a_manifest(spark, tmp_path):
+    """Made-up requests: one SQL release with an unsafe name, one accepted, and one file release."""
+    folder = os.path.join(data_root(), "sf0.001")
+    made = tmp_path / "tables"
+    made.mkdir()
+    for name in ("source_tables", "registry_resources", "registry_grants"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), made / f"{name}.parquet")
+    requests = spark.createDataFrame(
+        [
+            (1, 1, "publish", "Pr 0", "20250101_000000", "postgresql", None, 1),
+            (2, 2, "publish", "Ok-0\n", "20250101_000000", "postgresql", None, 2),
+            (3, 3, "publish", "Ok-1", "20250101_000000", "postgresql", None, 3),
+            (4, 4, "publish", "Ok-2", "20250101_000000", "filestore", "CORE", 4),
+        ],
+        "line_id long, request_id long, kind string, project_name string, start_time string, "
+        "destination_type string, destination_name string, submitted_at int",
+    )
+    requests.write.parquet(str(made / "release_requests.parquet"))
+    base = "/mnt/core/{}/Ok-2/20250101_000000/data/outputs/research/{}"
+    files = [(1, base.format("staging", "a\nb.csv"), b"a"), (2, base.format("production", "old.csv"), b"b")]
+    spark.createDataFrame(files, "file_uid long, path string, content binary").selectExpr(
+        "file_uid", "path", "timestamp'2025-01-01' AS modified_at", "content"
+    ).write.parquet(str(made / "store_files.parquet"))
+    registry, manifests = str(tmp_path / "registry"), str(tmp_path / "manifests")
+    rows = {r["request_id"]: r for r in publish.publish_dataset(spark, str(made), registry, manifests).collect()}
+    assert [rows[k]["error"] for k in (1, 2, 3, 4)] == ["invalid name", "invalid name", None, None]
+    grants = access.open_registry(spark, str(made), registry).grants()
+    assert {r["object"] for r in grants.where("object like 'Pr 0%' or object like 'Ok%'").collect()} <= {"Ok-1", "Ok-1_group"}
+    names = {r["file_path"] for r in spark.read.parquet(manifests).collect()}
+    assert names == {"data/outputs/research/a\nb.csv", "data/outputs/research/old.csv"} and rows[4]["items"] == 2

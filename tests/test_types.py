@@ -9,11 +9,9 @@ from egress.functions import types as ty
 
 
 def resolve(spark, rows):
-    df = spark.createDataFrame(rows, "dialect string, type_name string, type_text string, p int, s int")
-    out = df.select(
-        ty.spark_type(F.col("dialect"), F.col("type_name"), F.col("type_text"), F.col("p"), F.col("s")).alias("t"),
-        ty.resolves_by_default(F.col("dialect"), F.col("type_name")).alias("default"),
-    )
+    columns = "dialect string, type_name string, type_text string, numeric_precision int, numeric_scale int, n int"
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], columns)
+    out = ty.with_spark_type(df, out="t", default_flag="default").orderBy("n")
     return [(r["t"], r["default"]) for r in out.collect()]
 
 
@@ -48,6 +46,9 @@ def test_every_table_entry_resolves_to_its_target(spark):
         (("databrickssql", "DECIMAL", "decimal", 38, 6), "decimal(38,6)"),
         (("databrickssql", "DECIMAL", "decimal(5,6)", None, None), "string"),
         (("databrickssql", "MAP", "map<string, int>", None, None), "map<string,int>"),
+        (("databrickssql", "ARRAY", "ARRAY<STRING>", None, None), "array<string>"),
+        (("databrickssql", "STRUCT", "struct<lat:double,long:double>", None, None), "struct<lat:double,long:double>"),
+        (("databrickssql", "STRUCT", "STRUCT<int: LONG, b: MAP<STRING, Real>>", None, None), "struct<int:bigint,b:map<string,float>>"),
         (("databrickssql", "STRUCT", "struct<a:int,b:string>", None, None), "struct<a:int,b:string>"),
         (("databrickssql", "ARRAY", "array<long>", None, None), "array<bigint>"),
         (("databrickssql", "LONG", "bigint", None, None), "bigint"),
