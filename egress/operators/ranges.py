@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from egress.session import materialize
@@ -82,27 +82,32 @@ def plan_key_ranges(df: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> Da
     )
 
 
-def estimate_csv_row_bytes(
-    encoded: DataFrame, csv_options: dict[str, str], sample_rows: int = SAMPLE_ROWS, head_only: bool = False
-) -> tuple[float, int]:
-    """``(mean UTF-8 bytes of one CSV row, line end included; row count)``.
-
-    The mean comes from about ``sample_rows`` rows, the whole table when
-    smaller: a uniform sample by default, or with ``head_only`` the first
-    rows, which reads only the first input splits however large the table.
-    ``encoded`` must hold only flat values (see ``flat_encoding``).
-    """
+def _csv_row_bytes(encoded: DataFrame, csv_options: dict[str, str]) -> Column:
+    """UTF-8 bytes of each row of ``encoded`` as CSV, line end included."""
     opts = {k: v for k, v in csv_options.items() if k not in ("header", "compression")}
     # A row of nulls renders as a blank line, which to_csv returns as null
     # although it declares a non-null result; a fixed last field (",x", two
     # bytes) keeps every rendered line non-blank.
     padded = F.struct(*[F.col(f"`{c}`") for c in encoded.columns], F.lit("x").alias("_pad"))
-    line_bytes = F.octet_length(F.to_csv(padded, opts)) - 2 + 1
-    if head_only:
-        # One job: when the head holds fewer rows than asked, it is the table.
-        head = encoded.limit(sample_rows).agg(F.avg(line_bytes).alias("b"), F.count(F.lit(1)).alias("n")).first()
-        total = int(head["n"]) if head["n"] < sample_rows else encoded.count()
-        return float(head["b"] or 1.0), total
+    return F.octet_length(F.to_csv(padded, opts)) - 2 + 1
+
+
+def csv_sizes(encoded: DataFrame, csv_options: dict[str, str]) -> tuple[int, int, int]:
+    """``(rows, bytes, bytes of the longest row)`` of all of ``encoded`` as CSV."""
+    size = _csv_row_bytes(encoded, csv_options)
+    r = encoded.select(size.alias("b")).agg(F.count("b").alias("n"), F.sum("b").alias("s"), F.max("b").alias("m")).first()
+    return r["n"], r["s"] or 0, r["m"] or 1
+
+
+def estimate_csv_row_bytes(
+    encoded: DataFrame, csv_options: dict[str, str], sample_rows: int = SAMPLE_ROWS
+) -> tuple[float, int]:
+    """``(mean UTF-8 bytes of one CSV row, line end included; row count)``.
+
+    The mean comes from a uniform sample of about ``sample_rows`` rows, the whole
+    table when smaller. ``encoded`` must hold only flat values (see ``flat_encoding``).
+    """
+    line_bytes = _csv_row_bytes(encoded, csv_options)
     total = encoded.count()
     if total == 0:
         return 1.0, 0

@@ -113,8 +113,10 @@ def test_zero_rows_still_write_a_header(spark):
         assert f.read() == "id,text,amount,at,local,raw,tags,nothing\n"
 
 
-def test_files_rotate_past_the_target_with_headers(spark):
-    df = spark.range(5000).selectExpr("id", "repeat('x', 200) AS pad")
+def test_files_rotate_past_the_target_with_headers(spark, monkeypatch):
+    monkeypatch.setattr("egress.sinks.csv.LEAST_ROWS", 100)
+    # Short rows first: the size of a file must not follow from its table's first rows.
+    df = spark.range(5000).selectExpr("id", "repeat('x', IF(id < 2500, 1, 200)) AS pad")
     folder = new_work_dir(spark, f"csv-rot-{uuid.uuid4().hex[:6]}")
     files = write_csv_table(df, folder, "big", file_bytes=200_000)
     names = [n for n, _ in files]
