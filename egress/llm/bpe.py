@@ -30,7 +30,7 @@ PIECE_CHARS = 4_096
 # First size of the window around a join, on each side; longer than any special token.
 WINDOW_CHARS = 64
 # Words remembered by a Python worker; frequent words come early, so later ones are not kept.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 # Characters handled at once; a longer text is handled whole.
 CHUNK_CHARS = 1_000_000
 

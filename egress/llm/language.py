@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 15
 SWITCH = 8.0
 # Characters whose words are labelled at once, and split at once; a longer text is handled whole.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 PIECE_CHARS = 400_000
 # A script belongs to a language that writes at least this share of its letters in it.
 SCRIPT_SHARE = 0.02
@@ -239,14 +239,26 @@ class _Placed:
     letters: np.ndarray
 
 
+def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
+    """Each word's score in every language, looked up for a bounded number of letters at once."""
+    result = np.empty((len(words.first), len(model.languages)), dtype=np.float32)
+    ends = np.append(words.first, len(words.triples))
+    cuts = np.searchsorted(words.first, np.arange(0, len(words.triples), PIECE_CHARS))
+    for begin, end in zip(cuts, np.append(cuts[1:], len(words.first))):
+        if begin < end:
+            low, high = ends[begin], ends[end]
+            sums = np.add.reduceat(model.scores[words.triples[low:high]], words.first[begin:end] - low, axis=0)
+            result[begin:end] = sums + model.barred[words.script[begin:end]]
+    return result
+
+
 def _scored_words(texts: list[str | None], model: LanguageModel) -> tuple[_Placed, np.ndarray]:
     """The words of ``texts``, in order, and each one's score in every language."""
     parts, scores, before = [], [], 0
     for piece in _chunks(texts, PIECE_CHARS):
         words = _split_words(piece)
         if len(words.first):
-            sums = np.add.reduceat(model.scores[words.triples], words.first, axis=0)
-            scores.append(sums + model.barred[words.script])
+            scores.append(_word_scores(words, model))
             letters = np.diff(np.append(words.first, len(words.triples)))
             parts.append((words.text + before, words.start, words.end, letters))
         before += len(piece)
