@@ -35,41 +35,33 @@ def plan_key_ranges(df: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> Da
     """``piece, lower, upper, rows``: contiguous key ranges of about ``piece_rows`` rows.
 
     ``lower`` is inclusive, ``upper`` exclusive and null for the last piece.
-    All rows of one key value fall into one piece. The keys are shuffled
-    once, by range; each partition then knows how many rows come before it.
+    All rows of one key value fall into one piece. Keys are counted before they
+    are shuffled by range, so a frequent key is one row there; each partition
+    then knows how many rows come before it.
     """
     spark = df.sparkSession
-    keys = df.select(key).where(F.col(key).isNotNull())
-    total = keys.count()
-    parts = max(1, spark.sparkContext.defaultParallelism, math.ceil(total / KEYS_PER_PARTITION))
+    counted = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(spark, counted)
+    parts = max(1, spark.sparkContext.defaultParallelism, math.ceil(counted.count() / KEYS_PER_PARTITION))
     ranged = materialize(
         spark,
-        keys.repartitionByRange(parts, key).sortWithinPartitions(key).withColumn("pid", F.spark_partition_id()),
+        counted.repartitionByRange(parts, "key").sortWithinPartitions("key").withColumn("pid", F.spark_partition_id()),
     )
-    totals = {r["pid"]: r["t"] for r in ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("t")).collect()}
+    totals = {r["pid"]: r["t"] for r in ranged.groupBy("pid").agg(F.sum("n").alias("t")).collect()}
     offsets, running = {}, 0
     for pid in sorted(totals):
         offsets[pid] = running
         running += totals[pid]
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted within the partition; a key's first row decides
-        # its piece, also when its rows span two batches.
+        # Keys arrive sorted within the partition; a key's first row decides its piece.
         seen = 0
-        last_key, last_slot = None, None
         for b in batches:
             if b.empty:
                 continue
-            pid = int(b["pid"].iloc[0])
-            start = offsets.get(pid, 0) + seen
-            seen += len(b)
-            counts = b.groupby(key, sort=True).size()
-            before = start + counts.cumsum() - counts
-            slots = (before // piece_rows).astype("int64")
-            if last_key is not None and counts.index[0] == last_key:
-                slots.iloc[0] = last_slot
-            last_key, last_slot = counts.index[-1], int(slots.iloc[-1])
-            yield pd.DataFrame({"key": counts.index.values, "n": counts.values.astype("int64"), "slot": slots.values})
+            before = offsets[int(b["pid"].iloc[0])] + seen + b["n"].cumsum() - b["n"]
+            seen += int(b["n"].sum())
+            yield pd.DataFrame({"key": b["key"], "n": b["n"], "slot": before // piece_rows})
 
     slots = ranged.mapInPandas(assign, f"key {df.schema[key].dataType.simpleString()}, n bigint, slot bigint")
     pieces = slots.groupBy("slot").agg(F.min("key").alias("lower"), F.sum("n").alias("rows"))
