@@ -33,6 +33,8 @@ WINDOW_CHARS = 64
 REMEMBERED = 300_000
 # Characters handled at once; a longer text is handled whole.
 CHUNK_CHARS = 1_000_000
+# Whether the tokenizers library spreads a batch over threads; it reads this at every batch.
+THREADS = "TOKENIZERS_PARALLELISM"
 
 RESULT = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
 _WORD = re.compile(WORD)
@@ -131,12 +133,15 @@ class Encoder:
     def _encode(self, chunk: list[list[str]]) -> Iterator[np.ndarray]:
         new = list(set().union(*chunk).difference(self.known))
         short = [w for w in new if len(w) <= self.piece]
+        # Tasks already fill the cores; threads would cost memory and time. Only long stretches gain from them.
+        os.environ[THREADS] = "false"
         encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
         made = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(short, encoded)}
         known = self.known
         if len(known) + len(made) <= REMEMBERED:
             known.update(made)
             made = {}
+        os.environ[THREADS] = "true"
         made |= {w: encode_long(self.tokenizer, w, self.piece).astype("<u4").tobytes() for w in new if len(w) > self.piece}
         for words in chunk:
             ids = [made[w] if w in made else known[w] for w in words] if made else map(known.__getitem__, words)
