@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import fnmatch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from egress.functions.paths import RELEASE, RELEASE_FILE, parse_release_paths
@@ -51,15 +51,17 @@ def package_report(listing: DataFrame) -> DataFrame:
     return zone_files(listing, "staging").select(*RELEASE_FILE).dropDuplicates()
 
 
-def checksum_manifest(listing: DataFrame, bits: int = DIGEST_BITS, releases: DataFrame | None = None) -> DataFrame:
-    """SHA-2 digest and size of every production file, keyed by its manifest path.
+def files_of(listing: DataFrame, zone: str, releases: DataFrame) -> DataFrame:
+    """The files that ``releases`` have in one zone.
 
-    With ``releases`` only those releases' files are read and hashed.
+    ``releases`` should be a stored list, which Spark broadcasts; contents then stay where they are.
     """
-    prod = zone_files(listing, "production")
-    if releases is not None:
-        prod = prod.join(releases.select(*RELEASE).distinct(), RELEASE, "left_semi")
-    return with_digest(prod, bits).select(*RELEASE_FILE, "hash_value", "total_bytes")
+    return zone_files(listing, zone).join(releases, RELEASE, "left_semi")
+
+
+def checksum_manifest(listing: DataFrame, bits: int = DIGEST_BITS) -> DataFrame:
+    """SHA-2 digest and size of every production file, keyed by its manifest path."""
+    return with_digest(zone_files(listing, "production"), bits).select(*RELEASE_FILE, "hash_value", "total_bytes")
 
 
 def _zone_digests(listing: DataFrame, zone: str) -> DataFrame:
@@ -129,30 +131,27 @@ def scan_stored_files(listing: DataFrame, folder: str, patterns: list[str]) -> D
     )
 
 
-def promotion_plan(listing: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+def production_path(path: str = "path") -> Column:
+    """The production path of a staging file."""
+    return F.regexp_replace(path, r"^((?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/+[^/]+/[^/]+)/staging/", "$1/production/")
+
+
+def promotion_plan(staging: DataFrame, production: DataFrame) -> DataFrame:
     """The copies that promote staged releases: one row per staging file.
 
+    Both arguments are release files with their digests (:func:`with_digest`).
+
     Each row carries the release, manifest path, the production path it goes
     to, its digest, whether production already holds that path
     (``replaced``) and whether production already holds the same bytes
-    (``unchanged``). ``releases`` limits the plan; by default every release
-    with a staging file is promoted.
+    (``unchanged``).
     """
-    staging = zone_files(listing, "staging")
-    if releases is not None:
-        staging = staging.join(releases.select(*RELEASE).distinct(), RELEASE, "left_semi")
-    keys = staging.select(*RELEASE).distinct()
-    staging = with_digest(staging)
-    # Only production files of the releases being promoted are hashed.
-    prod = with_digest(zone_files(listing, "production").join(keys, RELEASE, "left_semi")).select(
-        *RELEASE_FILE, F.col("hash_value").alias("_prod_hash"), F.col("total_bytes").alias("_prod_bytes")
-    )
-    plan = staging.join(prod, RELEASE_FILE, "left")
-    target = F.regexp_replace("path", r"^((?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/+[^/]+/[^/]+)/staging/", "$1/production/")
+    held = production.select(*RELEASE_FILE, F.col("hash_value").alias("_prod_hash"))
+    plan = staging.join(held, RELEASE_FILE, "left")
     return plan.select(
         *RELEASE_FILE,
         "path",
-        target.alias("target_path"),
+        production_path().alias("target_path"),
         "modified_at",
         "hash_value",
         "total_bytes",

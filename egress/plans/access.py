@@ -81,8 +81,8 @@ def register_release_resources(
     return report
 
 
-def register_resources(spark: SparkSession, folder: str) -> DataFrame:
-    return register_release_resources(spark, folder, open_registry(spark, folder))
+def register_resources(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    return register_release_resources(spark, folder, open_registry(spark, folder, log_dir))
 
 
 REGISTER_RESOURCES_SQL = RELEASE_TABLES_SQL.replace(
@@ -104,8 +104,8 @@ def grant_release_access(
     return planned
 
 
-def plan_grants(spark: SparkSession, folder: str) -> DataFrame:
-    return grant_release_access(spark, folder, open_registry(spark, folder))
+def plan_grants(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    return grant_release_access(spark, folder, open_registry(spark, folder, log_dir))
 
 
 PLAN_GRANTS_SQL = """
@@ -170,8 +170,8 @@ def publish_sql_releases(
     )
 
 
-def publish_sql_release(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_sql_releases(spark, folder, open_registry(spark, folder))
+def publish_sql_release(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    return publish_sql_releases(spark, folder, open_registry(spark, folder, log_dir))
 
 
 PUBLISH_SQL_RELEASE_SQL = RELEASE_TABLES_SQL.replace(

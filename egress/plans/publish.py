@@ -58,7 +58,7 @@ def publish_dataset(
     files_reqs = routes.where((F.col("route") == "files") & F.col("error").isNull())
     w = Window.partitionBy(*RELEASE).orderBy("submitted_at", "request_id")
     firsts = files_reqs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select("request_id", *RELEASE)
-    staged = fo.staged_releases(store.listing())
+    staged = fo.staged_releases(store.listing(lambda rows: rows.drop("content")))
     promoting = firsts.join(staged, RELEASE).select("request_id", *RELEASE)
     promoting = materialize(spark, promoting)
     if promoting.isEmpty():

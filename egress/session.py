@@ -86,17 +86,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-# Rows of a metadata frame (paths, keys) small enough to broadcast: a few
-# hundred bytes per row keeps the broadcast within a few hundred MiB.
-BROADCAST_ROWS = 1_000_000
+def store_list(df, label: str):
+    """Write a short list, such as names or paths, as Parquet and return a frame reading it back.
 
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_ROWS):
-    """Hint a broadcast for ``df`` when it has at most ``max_rows`` rows.
-
-    ``df`` should be materialised (its count is then cheap). Beyond the bound
-    the frame is returned unchanged and the join shuffles both sides.
+    Unlike a checkpoint, the files tell Spark how large the list is, so that it
+    broadcasts the list by itself where ``spark.sql.autoBroadcastJoinThreshold`` allows.
     """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

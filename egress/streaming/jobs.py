@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from egress.functions.paths import RELEASE_FILE, parse_release_paths
 from egress.operators import requests as rq
 from egress.operators.loads import LOAD_GROUP
-from egress.session import new_work_dir
+from egress.session import new_work_dir, store_list
 from egress.sources.tables import read_table, table_path
 from egress.streaming.upsert import UpsertTable
 
@@ -90,27 +90,25 @@ def stream_load_status(spark: SparkSession, folder: str, work: str | None = None
 def run_production_manifest(files: DataFrame, table: UpsertTable, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Checksum production files as they land; a file seen before is not hashed again.
 
-    Arrivals are deduplicated on ``(path, modified_at)`` in the stream's
-    state before hashing. The version with the newest ``modified_at`` stands,
-    also when an older one arrives after it.
+    The version with the newest ``modified_at`` stands, also when an older one
+    arrives after it. What is new is found by names and times alone; contents
+    are hashed where they are read.
     """
     production = parse_release_paths(files).where(F.col("zone") == "production")
-    fresh = production.dropDuplicates(["path", "modified_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy(*RELEASE_FILE).agg(F.max(F.struct("modified_at", "path", "content")).alias("_f"))
-        rows = newest.select(
-            *RELEASE_FILE,
-            F.sha2(F.col("_f.content"), 512).alias("hash_value"),
-            F.length("_f.content").cast("bigint").alias("total_bytes"),
-            F.col("_f.modified_at").alias("modified_at"),
-        )
         known = table.current(VERSIONED_MANIFEST_SCHEMA).select(*RELEASE_FILE, F.col("modified_at").alias("_known"))
-        late = F.coalesce(F.col("modified_at") < F.col("_known"), F.lit(False))
-        rows = rows.join(known, RELEASE_FILE, "left").where(~late).drop("_known")
-        table.write_batch(rows, batch_id)
-
-    return _start(fresh, handle, checkpoint, once)
+        arrived = batch.groupBy(*RELEASE_FILE).agg(F.max(F.struct("modified_at", "path")).alias("_f"))
+        seen = F.coalesce(F.col("_f.modified_at") <= F.col("_known"), F.lit(False))
+        fresh = arrived.join(known, RELEASE_FILE, "left").where(~seen).select("_f.path", "_f.modified_at")
+        fresh = store_list(fresh.toDF("_path", "_at"), "new-files")
+        new = batch.join(fresh, (F.col("path") == F.col("_path")) & F.col("modified_at").eqNullSafe(F.col("_at")), "left_semi")
+        hashed = F.struct(F.sha2("content", 512).alias("hash_value"), F.length("content").cast("bigint").alias("total_bytes"))
+        digests = new.select(*RELEASE_FILE, "modified_at", hashed.alias("_h"))
+        rows = digests.groupBy(*RELEASE_FILE, "modified_at").agg(F.max("_h").alias("_h"))
+        table.write_batch(rows.select(*RELEASE_FILE, "_h.*", "modified_at"), batch_id)
+
+    return _start(production, handle, checkpoint, once)
 
 
 def stream_production_manifest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

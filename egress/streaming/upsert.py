@@ -6,7 +6,10 @@ Each micro-batch writes its rows into a new folder
 wrote their ``_SUCCESS`` marker) are read, and a batch whose keys were
 already committed is skipped when the stream re-runs it after a restart.
 The table's content is, per key, the rows of the newest batch that touched
-the key. Nothing is rewritten or deleted.
+the key. Every ``SNAPSHOT_EVERY`` batches that content is also written to
+``snapshots/batch=<id>/attempt=<uuid>``; readers start from the newest snapshot,
+so their work does not grow with the age of the stream. Nothing is rewritten or
+deleted.
 """
 
 from __future__ import annotations
@@ -16,10 +19,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from egress.sources import hadoop_fs
 
 
+# Batches between two snapshots.
+SNAPSHOT_EVERY = 20
+
+
 class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         self.spark = spark
@@ -55,8 +63,12 @@ class UpsertTable:
         keys.select(*self.key).distinct().write.mode("errorifexists").parquet(
             f"{self.path}/touched/batch={batch_id}/attempt={attempt}"
         )
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            self.current(rows.schema).write.mode("errorifexists").parquet(
+                f"{self.path}/snapshots/batch={batch_id}/attempt={attempt}"
+            )
 
-    def current(self, schema: str, only: DataFrame | None = None) -> DataFrame:
+    def current(self, schema: str | StructType, only: DataFrame | None = None) -> DataFrame:
         """The newest rows per key (``schema`` describes the row columns).
 
         ``only`` (a frame of some row columns) keeps just the rows matching
@@ -65,9 +77,16 @@ class UpsertTable:
         touched = self._committed("touched")
         rows = self._committed("rows")
         batches = sorted(b for b in touched if b in rows)
+        empty = self.spark.createDataFrame([], schema)
         if not batches:
-            return self.spark.createDataFrame([], schema)
-        t = self.spark.read.parquet(*[touched[b] for b in batches]).withColumn(
+            return empty
+        snapshots = self._committed("snapshots")
+        if snapshots:
+            # The snapshot stands for its batch and all before it.
+            newest = max(snapshots)
+            touched[newest] = rows[newest] = snapshots[newest]
+            batches = [newest, *(b for b in batches if b > newest)]
+        t = self.spark.read.schema(empty.select(*self.key).schema).parquet(*[touched[b] for b in batches]).withColumn(
             "batch", F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("int")
         )
         r = (

@@ -8,8 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from egress.operators import files as fo
-from egress.plans.files import EmptyStagingError, promote, publish_files, resume_promotion
-from egress.session import new_work_dir
+from egress.plans.files import (
+    EmptyStagingError,
+    promote,
+    promote_release,
+    publish_files,
+    resume_promotion,
+)
+from egress.session import new_work_dir, store_list
 from egress.sources.filestore import FileStore
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -80,3 +86,38 @@ def test_diff_and_stale(spark, store):
     assert diff[("P1", "data/outputs/old.csv")] == "production_only"
     stale = [(r["project"], r["file_path"]) for r in fo.stale_production_files(listing).collect()]
     assert stale == [("P1", "data/outputs/old.csv")]
+
+
+def test_second_promotion_with_the_same_log_finds_nothing(spark, sf001):
+    log = new_work_dir(spark, "promotion-log")
+    assert promote_release(spark, sf001, log).count() > 0
+    assert promote_release(spark, sf001, log).count() == 0
+
+
+def test_only_digests_are_shuffled(spark, store):
+    releases = store_list(fo.staged_releases(store.listing()), "test-releases")
+    staging, production = (
+        store.listing(lambda files, zone=zone: fo.with_digest(fo.files_of(files, zone, releases)))
+        for zone in ("staging", "production")
+    )
+    exchanges = []
+
+    def visit(node):
+        if "ShuffleExchange" in node.getClass().getSimpleName():
+            exchanges.append(node.output().mkString(","))
+        for i in range(node.children().size()):
+            visit(node.children().apply(i))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        visit(fo.promotion_plan(staging, production)._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert any("hash_value" in e for e in exchanges)
+    assert not any("content" in e for e in exchanges)
+
+
+def test_every_empty_release_is_named(spark, store):
+    asked = [("core", f"None{i}", "20240101_000000") for i in range(7)]
+    with pytest.raises(EmptyStagingError, match="None6"):
+        promote(store, spark.createDataFrame(asked, "root string, project string, start_time string"))

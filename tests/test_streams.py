@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from egress.operators import loads as ld
 from egress.operators import requests as rq
 from egress.session import new_work_dir, to_local_path
 from egress.sources.tables import read_table, table_path
-from egress.streaming import jobs
+from egress.streaming import jobs, upsert
 from egress.streaming.upsert import UpsertTable
 from tests.oracle import normalise
 
@@ -66,3 +68,32 @@ def test_production_manifest_stream(spark, sf001):
     from egress.plans.files import checksum_manifest
 
     assert _rows(jobs.stream_production_manifest(spark, sf001)) == _rows(checksum_manifest(spark, sf001))
+
+
+def test_readers_start_from_the_newest_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "SNAPSHOT_EVERY", 3)
+    schema = "k int, v int"
+    table = UpsertTable(spark, new_work_dir(spark, "snapshots"), ["k"])
+    for batch in range(5):
+        rows = spark.createDataFrame([(batch % 2, batch), (10 + batch, batch)], schema)
+        # Batch 4 also decides key 11, which thereby becomes empty.
+        keys = spark.createDataFrame([(0,), (14,), (11,)], "k int") if batch == 4 else None
+        table.write_batch(rows, batch, keys)
+    got = table.current(schema)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 4), (1, 3), (10, 0), (12, 2), (13, 3), (14, 4)]
+    read = got.inputFiles()
+    assert any("/snapshots/batch=2/" in f for f in read)
+    assert not any(f"/batch={b}/" in f for f in read for b in (0, 1))
+
+
+def test_a_late_older_version_does_not_replace_a_newer_one(spark):
+    work = to_local_path(new_work_dir(spark, "late-test"))
+    schema = "path string, modified_at timestamp, content binary"
+    path = "/mnt/core/production/P1/20240101_000000/data/outputs/a.csv"
+    table = UpsertTable(spark, f"{work}/table", jobs.RELEASE_FILE)
+    for day, content in ((2, b"newer"), (1, b"older"), (2, b"newer")):
+        row = spark.createDataFrame([(path, dt.datetime(2024, 1, day), content)], schema)
+        row.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        jobs.run_production_manifest(jobs.file_stream(spark, f"{work}/in", schema), table, f"{work}/cp").awaitTermination()
+    assert [r["total_bytes"] for r in table.current(jobs.MANIFEST_SCHEMA).collect()] == [5]
+    assert [r["hash_value"] for r in table.current(jobs.MANIFEST_SCHEMA).collect()] == [hashlib.sha512(b"newer").hexdigest()]
