@@ -54,9 +54,14 @@ def outputs_dir(root: str, request: PackageRequest) -> str:
     return f"{release_dirs(root, request, '')['staging']}/{OUTPUTS.rstrip('/')}"
 
 
-def package_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Package the research release as CSV; one row per table with rows and columns."""
-    staged = _package(spark, folder, RESEARCH_RELEASE, _release_root(spark))
+def package_dataset(spark: SparkSession, folder: str, release_root: str | None = None) -> DataFrame:
+    """Package the research release as CSV; one row per table with rows and columns.
+
+    The release is staged below ``release_root``, by default a new folder. A second
+    call with the same folder replaces what is staged and keeps the earlier files aside.
+    """
+    root = hadoop_fs.qualify(spark, release_root) if release_root else _release_root(spark)
+    staged = _package(spark, folder, RESEARCH_RELEASE, root)
     return staged_report(spark, staged)
 
 

@@ -124,3 +124,12 @@ def test_second_publish_fails_on_empty_staging_and_changes_nothing(spark, sf0001
         staging.publish_folder_release(spark, root, "Pr004", "20250205_010101")
     after = sorted((r["relative_path"], r["total_bytes"]) for r in list_files(spark, prod).collect())
     assert before == after and len(before) == 2
+
+
+def test_release_is_staged_where_the_caller_says(spark, odd):
+    root = _root(spark)
+    first = staging.package_dataset(spark, odd, root).collect()
+    assert staging.package_dataset(spark, odd, root).collect() == first
+    out = staging.outputs_dir(root, RESEARCH_RELEASE)
+    names = {os.path.basename(r["path"]) for r in list_files(spark, out).collect()}
+    assert {"study_records.csv", "study_persons.csv"} <= names
