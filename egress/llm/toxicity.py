@@ -1,39 +1,40 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the terms that tell the labels apart,
-chosen by a chi-squared test on the examples. An inverted index holds, for every
-term, the largest weight in each block of examples. These bound the cosine that a
-block can reach, so blocks are searched in order of their bound until no other
-can change the result; the nearest examples found are exact. Their labels vote,
-closer ones with more weight, which gives a probability and its evidence.
+Examples and texts are TF-IDF vectors over every term of the examples. A term
+weighs more the closer it is tied to one label, by a chi-squared test on the
+examples, but none is left out. The cosine of a text with each example comes from
+a matrix product for the most frequent terms and from an inverted index for all
+others. The largest cosine of each block of examples tells which few blocks hold
+the nearest ones. Their labels vote, closer ones with more weight, which gives a
+probability and its evidence.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from egress.llm.frames import free_name, map_texts, store
-from egress.session import ship_package
+from egress.llm.frames import free_name, map_texts
 
 # Labelled rows to fit to, at most.
 EXAMPLES = 20_000
-# Terms kept, at most, and the association they must show.
-TERMS = 512
-CHI_SQUARED = 40.0
-MIN_EXAMPLES = 8
+# The most frequent terms, kept as rows of a matrix; the others have postings.
+FREQUENT = 384
 BLOCK = 64
 NEIGHBOURS = 15
-# Results remembered per Python worker: many texts hold the same few terms.
-REMEMBERED = 100_000
+# Texts compared at once.
+TEXTS = 128
+# Decimals of a cosine; sums of single precision differ behind them with the order of adding.
+DECIMALS = 5
 
 _TERM = re.compile(r"[^\W\d_]+")
 RESULT = T.StructType(
@@ -61,60 +62,126 @@ def terms_of(text: str | None) -> list[str]:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples with equal vectors are one entry.
+    """Unit vectors of the examples, by term; terms are numbered from the most frequent one.
 
-    ``weights[entry, term]`` are unit vectors and ``block_max[block, term]`` the
-    largest weight of each block of entries. ``rest`` is the toxic share of the
-    examples without any of the terms.
+    ``frequent[term, example]`` has the weights of the first terms. The postings of
+    each further term are a stretch of ``entries`` and ``weights`` that begins at
+    its place in ``starts``. Examples are padded with empty ones to whole blocks.
     """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    importance: np.ndarray
+    frequent: np.ndarray
+    starts: np.ndarray
+    entries: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray
-    examples: np.ndarray
     toxic: np.ndarray
-    first_id: np.ndarray
-    rest: float
+    ids: np.ndarray
     average: float
-    known: dict = field(default_factory=dict)
-
-    def score(self, text: str | None) -> tuple[float, list[tuple[int, float, float]]]:
-        """The toxic probability of a text and the three examples nearest to it."""
-        found = Counter(t for t in map(self.terms.get, terms_of(text)) if t is not None)
-        if not found or not len(self.weights):
-            return self.rest, []
-        key = tuple(sorted(found.items()))
-        result = self.known.get(key)
-        if result is None:
-            result = self._vote(np.array([t for t, _ in key]), np.array([n for _, n in key]))
-            if len(self.known) < REMEMBERED:
-                self.known[key] = result
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text, in order, and their weights in its unit vector."""
+        words = terms_of(text)
+        found = np.fromiter(map(self.terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        terms, times = np.unique(found[found >= 0], return_counts=True)
+        weights = (1 + np.log(times)) * self.importance[terms]
+        return terms, weights / max(np.linalg.norm(weights), 1e-300)
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each vector with every example."""
+        split = len(self.frequent)
+        dense = np.zeros((len(vectors), split), dtype=np.float32)
+        cuts = [int(np.searchsorted(terms, split)) for terms, _ in vectors]
+        for row, (cut, (terms, weights)) in enumerate(zip(cuts, vectors)):
+            dense[row, terms[:cut]] = weights[:cut]
+        result = dense @ self.frequent
+        for row, (cut, (terms, weights)) in enumerate(zip(cuts, vectors)):
+            begin = self.starts[terms[cut:] - split]
+            sizes = self.starts[terms[cut:] - split + 1] - begin
+            at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+            parts = self.weights[at] * np.repeat(weights[cut:], sizes)
+            result[row] += np.bincount(self.entries[at], parts, minlength=result.shape[1])
+        return result.round(DECIMALS, out=result)
+
+    def nearest(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of largest cosine to each vector, ties by position, and their cosines."""
+        every = self.cosines(vectors)
+        blocks = every.reshape(len(vectors), -1, BLOCK)
+        # An example outside the k best blocks has k better ones in them.
+        best = np.sort(np.argsort(-blocks.max(axis=2), axis=1, kind="stable")[:, :k], axis=1)
+        entries = (best[:, :, None] * BLOCK + np.arange(BLOCK)).reshape(len(vectors), -1)
+        found = np.take_along_axis(every, entries, axis=1)
+        order = np.argsort(-found, axis=1, kind="stable")[:, :k]
+        return np.take_along_axis(entries, order, axis=1), np.take_along_axis(found, order, axis=1).astype(float)
+
+    def score(self, texts: list[str | None]) -> list[tuple[float, list[tuple[int, float, float]]]]:
+        """The toxic probability of each text and the three examples nearest to it."""
+        result = []
+        for at in range(0, len(texts), TEXTS):
+            entries, cosines = self.nearest([self.vector(t) for t in texts[at : at + TEXTS]])
+            # Closeness grows steeply towards equal vectors.
+            votes = cosines / (1.05 - np.minimum(cosines, 1))
+            labels = self.toxic[entries]
+            scores = ((votes * labels).sum(axis=1) + 0.5 * self.average) / (votes.sum(axis=1) + 0.5)
+            for score, e, c, s in zip(scores.tolist(), self.ids[entries].tolist(), cosines.tolist(), labels.tolist()):
+                result.append((min(max(score, 0.0), 1.0), [x for x in zip(e[:3], c, s) if x[1] > 0]))
         return result
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` entries of largest cosine to a unit vector, ties by position, and their cosines."""
-        bounds = self.block_max[:, terms] @ weights
-        entries, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(entries) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            at = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.weights)))
-            entries = np.append(entries, at)
-            cosines = np.append(cosines, self.weights[np.ix_(at, terms)] @ weights)
-            best = np.lexsort((entries, -cosines))[:k]
-            entries, cosines = entries[best], cosines[best]
-        return entries, cosines
-
-    def _vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[int, float, float]]]:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        entries, cosines = self.nearest(terms, weights / np.linalg.norm(weights))
-        shares = self.toxic[entries] / self.examples[entries]
-        # Closeness 1 at equal vectors, falling with the distance; many equal examples count for more.
-        vote = cosines**4 * np.log1p(self.examples[entries]) / (1.05 - np.minimum(cosines, 1))
-        score = float((vote @ shares + 0.5 * self.average) / (vote.sum() + 0.5))
-        evidence = [(int(self.first_id[e]), float(c), float(s)) for e, c, s in zip(entries[:3], cosines, shares) if c > 0]
-        return min(max(score, 0.0), 1.0), evidence
+
+def index_of(coded: pa.ChunkedArray, counts: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, ids: np.ndarray) -> ExampleIndex:
+    """An index of examples from the distinct terms of one after the other, dictionary-encoded, ``sizes`` of each.
+
+    ``counts`` tells how often an example has the term. Examples are placed by ``ids``.
+    """
+    n, t = len(toxic), float(toxic.sum())
+    coded = coded.unify_dictionaries()
+    names = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
+    number = np.concatenate([np.zeros(0, np.int32), *(c.indices.to_numpy() for c in coded.chunks)])
+    by_id = np.argsort(ids, kind="stable")
+    place = np.empty(n, dtype=np.int32)
+    place[by_id] = np.arange(n)
+    example = np.repeat(place, sizes)
+    toxic, ids = toxic[by_id], ids[by_id]
+    both = np.bincount(number, minlength=len(names))
+    order = pc.sort_indices(
+        pa.table({"examples": both, "name": names}), [("examples", "descending"), ("name", "ascending")]
+    ).to_numpy()
+    names = names.take(pa.array(order)).to_pylist()
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    number, both = place[number], both[order].astype(float)
+    # The 2 x 2 table of term and label; 0 where all examples have the term or one label.
+    a = np.bincount(number[(toxic > 0)[example]], minlength=len(names))
+    cross = a * (n - t - (both - a)) - (both - a) * (t - a)
+    association = cross * cross * n / np.maximum(both * (n - both) * t * (n - t), 1)
+    importance = (np.log((1 + n) / (1 + both)) + 1) * (1 + association)
+
+    # Single precision: there are millions of weights.
+    weights = np.log(counts, dtype=np.float32)
+    weights += 1
+    weights *= importance.astype(np.float32)[number]
+    filled = sizes > 0
+    squares = np.add.reduceat(weights * weights, (np.cumsum(sizes) - sizes)[filled]) if filled.any() else weights
+    weights /= np.repeat(np.sqrt(squares), sizes[filled])
+    padded = max(-(-n // BLOCK), 1) * BLOCK
+    frequent = np.zeros((min(FREQUENT, len(names)), padded), dtype=np.float32)
+    dense = number < len(frequent)
+    frequent[number[dense], example[dense]] = weights[dense]
+    number, example, weights = number[~dense], example[~dense], weights[~dense]
+    by_term = np.argsort(number, kind="stable")
+    return ExampleIndex(
+        {name: at for at, name in enumerate(names)},
+        importance,
+        frequent,
+        np.append(0, np.cumsum(both[len(frequent) :])).astype(np.int64),
+        example[by_term],
+        weights[by_term],
+        np.pad(toxic.astype(float), (0, padded - n)),
+        np.pad(ids, (0, padded - n), constant_values=-1),
+        t / n if n else 0.0,
+    )
 
 
 def build_index(examples: DataFrame) -> ExampleIndex:
@@ -122,82 +189,42 @@ def build_index(examples: DataFrame) -> ExampleIndex:
 
     Equal texts are one example, toxic if one of them is labelled so.
     """
-    ship_package(examples.sparkSession)
-    texts = store(
+    texts = (
         examples.where("toxic is not null")
         .groupBy(F.coalesce("text", F.lit("")).alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")),
-        "examples",
+        .agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("doc_id"), F.max("toxic").alias("toxic"))
     )
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                terms = sorted(set(terms_of(text)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms, pa.string()), pa.array([toxic] * len(terms), pa.int32())], names=["term", "toxic"]
-                )
-
-    sums = texts.agg(F.count("toxic").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    n, t = float(sums["n"]), float(sums["toxic"])
-    a, both = F.col("toxic_examples").cast("double"), F.col("examples").cast("double")
-    # The 2 x 2 table of term and label.
-    cross = a * (n - t - (both - a)) - (both - a) * (t - a)
-    association = cross * cross * n / (both * (n - both) * t * (n - t))
-    chosen = (
-        texts.select("text", F.col("toxic").cast("int").alias("toxic"))
-        .mapInArrow(distinct_terms, "term string, toxic int")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("examples"), F.sum("toxic").alias("toxic_examples"))
-        .where((F.col("examples") >= MIN_EXAMPLES) & (F.col("examples") < n))
-        .withColumn("association", association)
-        .where(F.col("association") >= CHI_SQUARED)
-        .orderBy(F.desc("association"), "term")
-        .limit(TERMS)
-        .collect()
-        if 0 < t < n
-        else []
-    )
-    terms = {r["term"]: i for i, r in enumerate(chosen)}
-    idf = np.array([np.log((1 + n) / (1 + r["examples"])) + 1 for r in chosen])
-
-    schema = T.StructType([T.StructField("terms", T.ArrayType(T.IntegerType()))])
-
-    def chosen_terms(batch: list[str | None]) -> list[pa.Array]:
-        return [pa.array([sorted(x for x in map(terms.get, terms_of(t)) if x is not None) for t in batch], pa.list_(pa.int32()))]
+    def count(batch: list[str | None]) -> list[pa.Array]:
+        found = [Counter(terms_of(t)) for t in batch]
+        return [
+            pa.array([list(c) for c in found], pa.list_(pa.string())),
+            pa.array([list(c.values()) for c in found], pa.list_(pa.int32())),
+        ]
 
-    entries: dict[tuple, list[int]] = {}
-    marked = map_texts(texts, chosen_terms, schema, "found").groupBy("found.terms").agg(
-        F.count("toxic").alias("examples"), F.sum("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")
+    schema = T.StructType(
+        [T.StructField("terms", T.ArrayType(T.StringType())), T.StructField("counts", T.ArrayType(T.IntegerType()))]
     )
-    for r in marked.collect():  # at most one row per example
-        entries[tuple(sorted(Counter(r["terms"]).items()))] = [r["examples"], r["toxic"], r["doc_id"] if r["doc_id"] is not None else -1]
-    examples_without, toxic_without, _ = entries.pop((), [0, 0, None])
-    average = t / n if n else 0.0
-    order = sorted(entries)  # equal leading terms side by side keep the bounds of a block tight
-    weights = np.zeros((len(order), len(terms)))
-    for row, key in enumerate(order):
-        for term, count in key:
-            weights[row, term] = (1 + np.log(count)) * idf[term]
-    if len(order):
-        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
-    starts = np.arange(0, len(order), BLOCK)
-    block_max = np.maximum.reduceat(weights, starts, axis=0) if len(order) else weights
-    numbers = np.array([entries[k] for k in order], dtype=np.int64).reshape(-1, 3)
-    rest = (toxic_without + average) / (examples_without + 1)
-    return ExampleIndex(terms, idf, weights, block_max, numbers[:, 0], numbers[:, 1], numbers[:, 2], rest, average)
+    found = map_texts(texts, count, schema, "found").select("doc_id", "toxic", "found.*").toArrow()  # a row per example
+    toxic, ids = (found.column(c).to_numpy().astype(np.int64) for c in ("toxic", "doc_id"))
+    sizes = pc.list_value_length(found.column("terms")).to_numpy()
+    counts = pc.list_flatten(found.column("counts")).to_numpy()
+    coded = pc.list_flatten(found.column("terms")).dictionary_encode()
+    del found  # the texts' terms, far larger than their codes
+    pa.default_memory_pool().release_unused()
+    return index_of(coded, counts, sizes, toxic, ids)
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex, into: str = "toxicity") -> DataFrame:
     """Add ``into``, a struct of ``score`` and ``evidence``, to every row of ``docs``.
 
-    A text with none of the index's terms, as a null or empty one, gets the toxic
-    share of the examples without them, and no evidence.
+    A text that shares no term with any example, as a null or empty one, gets the
+    toxic share of all examples, and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(texts: list[str | None]) -> list[pa.Array]:
-        found = [shared.value.score(t) for t in texts]
+        found = shared.value.score(texts)
         evidence = [[{"doc_id": d, "cosine": c, "toxic_share": s} for d, c, s in e] for _, e in found]
         return [pa.array([s for s, _ in found], pa.float64()), pa.array(evidence, EVIDENCE)]
 

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -295,18 +296,33 @@ def test_components_of_long_chains(spark):
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(5)
-    weights = rng.random((500, 30)) * (rng.random((500, 30)) < 0.2)
-    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
-    block_max = np.maximum.reduceat(weights, np.arange(0, 500, toxicity.BLOCK), axis=0)
-    none = np.zeros(0)
-    index = toxicity.ExampleIndex({}, none, weights, block_max, none, none, none, 0.0, 0.0)
-    for _ in range(20):
-        terms = rng.choice(30, size=4, replace=False)
-        query = rng.random(4)
-        query /= np.linalg.norm(query)
-        entries, cosines = index.nearest(terms, query)
-        every = weights[:, terms] @ query
-        assert entries.tolist() == np.lexsort((np.arange(500), -every))[: toxicity.NEIGHBOURS].tolist()
+    counts = rng.integers(1, 5, (500, 900)) * (rng.random((500, 900)) < 0.2)
+    names = np.array(["".join(p) for p in itertools.product("abcdefghij", repeat=3)][:900])
+    terms = pa.chunked_array([names[row > 0].tolist() for row in counts], pa.string()).dictionary_encode()
+    index = toxicity.index_of(terms, counts[counts > 0], (counts > 0).sum(axis=1), rng.integers(0, 2, 500), np.arange(500))
+    assert len(index.terms) == 900 > len(index.frequent)
+    importance = index.importance[[index.terms[t] for t in names]]
+    assert importance.min() > 0
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * importance
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    for size in (1, 4, 300):
+        chosen = [rng.choice(900, size=size, replace=False) for _ in range(20)]
+        entries, cosines = index.nearest([index.vector(" ".join(names[c])) for c in chosen])
+        for c, got, near in zip(chosen, entries, cosines):
+            every = weights[:, c] @ importance[c] / np.linalg.norm(importance[c])
+            assert np.allclose(near, np.sort(every)[::-1][: toxicity.NEIGHBOURS], atol=2e-5)
+            assert np.allclose(every[got], near, atol=2e-5) and len(set(got.tolist())) == toxicity.NEIGHBOURS
+
+
+def test_toxicity_of_rare_words(spark):
+    # Made up for the test: each abusive word stands in two examples only.
+    rows = [(k, f"you are a {'grumbler' if k % 2 else 'twaddler'} and number {'abcdefgh'[k]}", 1) for k in range(4)]
+    rows += [(k, f"they are at a table and number {'abcdefgh'[k - 4]}", 0) for k in range(4, 12)]
+    index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = spark.createDataFrame([(0, "what a twaddler"), (1, "what a table"), (2, "unheard")], DOCUMENTS)
+    bad, good, none = (r["toxicity"] for r in toxicity.score_texts(texts, index).orderBy("doc_id").collect())
+    assert bad["score"] > 0.5 > good["score"] and {e["doc_id"] for e in bad["evidence"][:2]} == {0, 2}
+    assert none["score"] == pytest.approx(4 / 12) and none["evidence"] == []
 
 
 def test_toxicity_on_held_out_rows(spark):
