@@ -16,20 +16,17 @@ from egress.llm import bpe, language, lines, mixing, simhash
 from egress.llm.frames import free_name, store
 from egress.sources.tables import read_table
 
-# A text is in one language when at least this share of its letters is.
-LANGUAGE_SHARE = 0.5
-
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those with no main language.
+    """Drop documents in which no span of any language is found: those without a letter.
 
-    Languages are learnt from the documents that carry a label; without any
-    label, only documents that have no letter go.
+    Languages are learnt from the documents that carry a label. A text may mix
+    any number of them.
     """
     into = free_name(docs, "language")
     found = language.detect(docs, language.train_or_blank(docs), into)
     known = F.col(f"{into}.spans").isNotNull() & (F.size(f"{into}.spans") > 0)
-    return found.where(known & (F.col(f"{into}.score") >= LANGUAGE_SHARE)).drop(into)
+    return found.where(known).drop(into)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from egress.llm import (
     bpe,
     graph,
@@ -121,6 +122,15 @@ def test_best_languages_match_brute_force():
         at += n
 
 
+def test_texts_in_three_languages_stay(spark):
+    # Made up for the test: one word each of Latin, Greek and Cyrillic letters.
+    words = {"en": "water ", "el": "νερό ", "ru": "вода "}
+    rows = [(k, w * 50, lang) for k, (lang, w) in enumerate(words.items())]
+    rows += [(3, "".join(w * 50 for w in words.values()), None), (4, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def test_language_of_odd_rows(odd_documents):
     rows = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(odd_documents).collect()}
     assert rows[1] == rows[2] == rows[3] == rows[7] == "und"
