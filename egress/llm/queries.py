@@ -13,8 +13,10 @@ from egress.llm import (
     bpe,
     language,
     lines,
+    main_text,
     mixing,
     near_vectors,
+    phrases,
     sharding,
     simhash,
     toxicity,
@@ -94,3 +96,13 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
     mixed = mixing.mix_sources(documents, weights=(5, 2, 1), share=1.5, most=2.0)
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.times")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 best collocations of two and three words over all documents."""
+    return phrases.collocations(read_table(spark, folder, "documents", ["text", "lang"]))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "content.text", "content.n_chars")
