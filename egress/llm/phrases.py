@@ -29,8 +29,14 @@ from egress.session import ship_package
 
 # Bits in the bitmap of possible phrases: 16 MiB.
 BITMAP_BITS = 1 << 27
-# Characters of one language in a shard; a longer text is mined whole.
-SHARD_CHARS = 8_000_000
+# Bits of a phrase's hash. Phrases with the same hash are counted together until the last pass.
+HASH_BITS = 40
+# Bytes of text read before its languages are mined, each as one shard; a longer text is mined whole.
+SHARD_BYTES = 12_000_000
+# Rows read at once.
+SLICE_ROWS = 1_000
+# Parts of a language whose phrases are ranked on their own first.
+RANKED_PARTS = 64
 # A language's name where documents have none.
 UNKNOWN = "und"
 
@@ -70,7 +76,7 @@ class Shard:
         for k in range(words):
             value = (value ^ self.hashes[self.codes[starts + k]]) * _FACTOR
             value ^= value >> np.uint64(32)
-        return value
+        return value & np.uint64((1 << HASH_BITS) - 1)
 
 
 def _possible(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -86,19 +92,19 @@ def _starts(shard: Shard, words: int, bitmap: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes], int]]:
-    """Language, its documents in all, and the texts of each shard of a task."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
+    """Language, number of its documents in all, and the texts of each shard of a task."""
     waiting: dict[str, tuple[int, list[bytes]]] = {}
-    sizes: dict[str, int] = {}
-    for batch in batches:
+    size = 0
+    for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
         for text, lang, total in zip(*(batch.column(n).to_pylist() for n in ("text", "lang", "total"))):
             data = (text or "").encode("utf-8", "surrogatepass")
-            if sizes.get(lang, 0) and sizes[lang] + len(data) > SHARD_CHARS:
-                yield lang, *waiting.pop(lang)
-                sizes[lang] = 0
+            if size and size + len(data) > SHARD_BYTES:
+                yield from ((name, *part) for name, part in waiting.items())
+                waiting, size = {}, 0
             waiting.setdefault(lang, (total, []))[1].append(data)
-            sizes[lang] = sizes.get(lang, 0) + len(data)
-    yield from ((lang, *part) for lang, part in waiting.items())
+            size += len(data)
+    yield from ((name, *part) for name, part in waiting.items())
 
 
 def _mine(batches: Iterator[pa.RecordBatch], words: int, min_count: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -169,7 +175,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) ->
     for words in range(1, longest + 1):
         shared = spark.sparkContext.broadcast(bitmap)
         found = rows.mapInArrow(lambda batches, n=words, s=shared: _mine(batches, n, min_count, s.value), FOUND)
-        sums = store(found.groupBy("lang", "hash").agg(F.sum("over").alias("over")), "phrase-hashes")
+        # A shard names each hash once, so combining rows before they are shuffled would only cost memory.
+        sums = store(found.repartition("hash").groupBy("lang", "hash").agg(F.sum("over").alias("over")), "phrase-hashes")
         hidden = sums.where("hash is null").select("lang", F.col("over").alias("hidden"))
         united = sums.where("hash is not null").join(F.broadcast(hidden), "lang")  # one row per language
         bitmap = bitmap | _bitmap_of(united.where(F.col("over") + F.col("hidden") >= min_count))
@@ -243,7 +250,10 @@ def collocations(
     free = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < covered_percent * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    # Each of several parts of a language gives its first phrases, so that no task sorts a whole language.
+    for group in (["lang", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        free = free.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    ranked = free
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     return ranked.join(F.broadcast(sizes), "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

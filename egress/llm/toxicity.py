@@ -2,28 +2,30 @@
 
 Examples and texts are TF-IDF vectors over every term of the examples. A term
 weighs more the closer it is tied to one label, by a chi-squared test on the
-examples, but none is left out. The cosine of a text with each example comes from
-a matrix product for the most frequent terms and from an inverted index for all
-others. The largest cosine of each block of examples tells which few blocks hold
-the nearest ones. Their labels vote, closer ones with more weight, which gives a
-probability and its evidence.
+examples, but none is left out. The examples lie in blocks of similar ones, and
+an inverted index knows the largest weight of each term in each block. These
+maxima bound the cosines of a whole block, so a block whose bound is below the
+cosines already found is skipped. The labels of the nearest examples vote,
+closer ones with more weight, which gives a probability and its evidence. A
+text is never its own evidence: examples with the same text have no vote.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from egress.llm.frames import free_name, map_texts
+from egress.llm.frames import free_name, map_texts, store, with_row_number
 
 # Labelled rows to fit to, at most.
 EXAMPLES = 20_000
@@ -31,6 +33,10 @@ EXAMPLES = 20_000
 FREQUENT = 384
 BLOCK = 64
 NEIGHBOURS = 15
+# Blocks of largest bound whose cosines are computed first, to have something to beat.
+FIRST_BLOCKS = 4
+# Directions of greatest spread by which similar examples are placed together.
+DIRECTIONS = 6
 # Texts compared at once.
 TEXTS = 128
 # Decimals of a cosine; sums of single precision differ behind them with the order of adding.
@@ -60,56 +66,107 @@ def terms_of(text: str | None) -> list[str]:
     return _TERM.findall((text or "").lower())
 
 
+def key_of(text: str | None) -> int:
+    """A number that equal texts share."""
+    digest = hashlib.blake2b((text or "").encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+@dataclass
+class Postings:
+    """For each term, from the first one on, a stretch of places and weights."""
+
+    starts: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+
+    def find(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all given terms, and the products of both weights."""
+        begin = self.starts[terms]
+        sizes = self.starts[terms + 1] - begin
+        at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        return self.places[at], self.weights[at] * np.repeat(weights, sizes)
+
+
 @dataclass
 class ExampleIndex:
     """Unit vectors of the examples, by term; terms are numbered from the most frequent one.
 
-    ``frequent[term, example]`` has the weights of the first terms. The postings of
-    each further term are a stretch of ``entries`` and ``weights`` that begins at
-    its place in ``starts``. Examples are padded with empty ones to whole blocks.
+    ``frequent[term, example]`` has the weights of the first terms and ``postings``
+    those of the others. ``frequent_most`` and ``most`` have the largest weights in
+    each block instead. Examples are padded with empty ones to whole blocks.
     """
 
-    terms: dict[str, int]
+    terms: pa.ChunkedArray
     importance: np.ndarray
     frequent: np.ndarray
-    starts: np.ndarray
-    entries: np.ndarray
-    weights: np.ndarray
+    frequent_most: np.ndarray
+    postings: Postings
+    most: Postings
     toxic: np.ndarray
     ids: np.ndarray
+    keys: dict[int, int]
     average: float
 
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {name: at for at, name in enumerate(self.terms.to_pylist())}
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text, in order, and their weights in its unit vector."""
         words = terms_of(text)
-        found = np.fromiter(map(self.terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         terms, times = np.unique(found[found >= 0], return_counts=True)
         weights = (1 + np.log(times)) * self.importance[terms]
         return terms, weights / max(np.linalg.norm(weights), 1e-300)
 
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of each vector with every example."""
+    def _add_cosines(self, every: np.ndarray, dense: np.ndarray, rare: list, wanted: np.ndarray) -> None:
+        """Fill in the cosines of each text with the examples of its wanted blocks."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            rows = np.flatnonzero(wanted[:, block])
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            every[rows, part] = dense[rows] @ self.frequent[:, part]
+        for row, (places, parts) in enumerate(rare):
+            inside = wanted[row][places // BLOCK]
+            every[row] += np.bincount(places[inside], parts[inside], minlength=every.shape[1])
+
+    def nearest(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], own: list[int] | None = None, k: int = NEIGHBOURS
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of largest cosine to each vector, ties by position, and their cosines.
+
+        ``own`` names an example for each vector that is left out, or -1. Where fewer
+        than ``k`` are left, the rest have a cosine of 0 or less.
+        """
         split = len(self.frequent)
         dense = np.zeros((len(vectors), split), dtype=np.float32)
-        cuts = [int(np.searchsorted(terms, split)) for terms, _ in vectors]
-        for row, (cut, (terms, weights)) in enumerate(zip(cuts, vectors)):
+        bounds = np.zeros((len(vectors), self.frequent_most.shape[1]))
+        rare = []
+        for row, (terms, weights) in enumerate(vectors):
+            cut = int(np.searchsorted(terms, split))
             dense[row, terms[:cut]] = weights[:cut]
-        result = dense @ self.frequent
-        for row, (cut, (terms, weights)) in enumerate(zip(cuts, vectors)):
-            begin = self.starts[terms[cut:] - split]
-            sizes = self.starts[terms[cut:] - split + 1] - begin
-            at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-            parts = self.weights[at] * np.repeat(weights[cut:], sizes)
-            result[row] += np.bincount(self.entries[at], parts, minlength=result.shape[1])
-        return result.round(DECIMALS, out=result)
+            rare.append(self.postings.find(terms[cut:] - split, weights[cut:]))
+            places, parts = self.most.find(terms[cut:] - split, weights[cut:])
+            bounds[row] = np.bincount(places, parts, minlength=bounds.shape[1])
+        bounds += dense @ self.frequent_most
+
+        every = np.full((len(vectors), len(self.toxic)), -1, dtype=np.float32)
+        rows = np.arange(len(vectors))[:, None]
+        first = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        wanted = np.zeros(bounds.shape, dtype=bool)
+        wanted[rows, first] = True
+        self._add_cosines(every, dense, rare, wanted)
+        mine = np.array(own if own is not None else [-1] * len(vectors))
+        left_out = np.flatnonzero(mine >= 0)
+        every[left_out, mine[left_out]] = -1
+        found = every.reshape(len(vectors), -1, BLOCK)[rows, first].reshape(len(vectors), -1)
+        to_beat = -np.partition(-found, min(k, found.shape[1]) - 1, axis=1)[:, min(k, found.shape[1]) - 1]
+        self._add_cosines(every, dense, rare, (bounds + 2 * 10.0**-DECIMALS >= to_beat[:, None]) & ~wanted)
+        every[left_out, mine[left_out]] = -1
+        every.round(DECIMALS, out=every)
 
-    def nearest(
-        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine to each vector, ties by position, and their cosines."""
-        every = self.cosines(vectors)
-        blocks = every.reshape(len(vectors), -1, BLOCK)
         # An example outside the k best blocks has k better ones in them.
+        blocks = every.reshape(len(vectors), -1, BLOCK)
         best = np.sort(np.argsort(-blocks.max(axis=2), axis=1, kind="stable")[:, :k], axis=1)
         entries = (best[:, :, None] * BLOCK + np.arange(BLOCK)).reshape(len(vectors), -1)
         found = np.take_along_axis(every, entries, axis=1)
@@ -120,9 +177,11 @@ class ExampleIndex:
         """The toxic probability of each text and the three examples nearest to it."""
         result = []
         for at in range(0, len(texts), TEXTS):
-            entries, cosines = self.nearest([self.vector(t) for t in texts[at : at + TEXTS]])
+            some = texts[at : at + TEXTS]
+            entries, cosines = self.nearest([self.vector(t) for t in some], [self.keys.get(key_of(t), -1) for t in some])
             # Closeness grows steeply towards equal vectors.
-            votes = cosines / (1.05 - np.minimum(cosines, 1))
+            cosines = np.clip(cosines, 0, 1)
+            votes = cosines / (1.05 - cosines)
             labels = self.toxic[entries]
             scores = ((votes * labels).sum(axis=1) + 0.5 * self.average) / (votes.sum(axis=1) + 0.5)
             for score, e, c, s in zip(scores.tolist(), self.ids[entries].tolist(), cosines.tolist(), labels.tolist()):
@@ -130,30 +189,28 @@ class ExampleIndex:
         return result
 
 
-def index_of(coded: pa.ChunkedArray, counts: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, ids: np.ndarray) -> ExampleIndex:
-    """An index of examples from the distinct terms of one after the other, dictionary-encoded, ``sizes`` of each.
+def _together(frequent: np.ndarray) -> np.ndarray:
+    """An order of the examples that puts similar ones into the same blocks."""
+    if not frequent.size:
+        return np.arange(frequent.shape[1])
+    _, axes = np.linalg.eigh((frequent @ frequent.T).astype(float))
+    spread = axes[:, ::-1][:, :DIRECTIONS].T.astype(np.float32) @ frequent
+    sides = spread > np.median(spread, axis=1, keepdims=True)
+    return np.lexsort([spread[0], *sides[::-1]])
+
+
+def index_of(
+    terms: pa.ChunkedArray, number: np.ndarray, example: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, keys: np.ndarray
+) -> ExampleIndex:
+    """An index of examples from how often (``counts``) an ``example`` has the term with a ``number``.
 
-    ``counts`` tells how often an example has the term. Examples are placed by ``ids``.
+    ``terms`` are the names by number, the most frequent first. ``toxic``, ``ids``
+    and ``keys`` belong to the examples.
     """
     n, t = len(toxic), float(toxic.sum())
-    coded = coded.unify_dictionaries()
-    names = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
-    number = np.concatenate([np.zeros(0, np.int32), *(c.indices.to_numpy() for c in coded.chunks)])
-    by_id = np.argsort(ids, kind="stable")
-    place = np.empty(n, dtype=np.int32)
-    place[by_id] = np.arange(n)
-    example = np.repeat(place, sizes)
-    toxic, ids = toxic[by_id], ids[by_id]
-    both = np.bincount(number, minlength=len(names))
-    order = pc.sort_indices(
-        pa.table({"examples": both, "name": names}), [("examples", "descending"), ("name", "ascending")]
-    ).to_numpy()
-    names = names.take(pa.array(order)).to_pylist()
-    place = np.empty(len(order), dtype=np.int32)
-    place[order] = np.arange(len(order))
-    number, both = place[number], both[order].astype(float)
+    both = np.bincount(number, minlength=len(terms)).astype(float)
     # The 2 x 2 table of term and label; 0 where all examples have the term or one label.
-    a = np.bincount(number[(toxic > 0)[example]], minlength=len(names))
+    a = np.bincount(number, (toxic > 0)[example], minlength=len(terms))
     cross = a * (n - t - (both - a)) - (both - a) * (t - a)
     association = cross * cross * n / np.maximum(both * (n - both) * t * (n - t), 1)
     importance = (np.log((1 + n) / (1 + both)) + 1) * (1 + association)
@@ -162,24 +219,38 @@ def index_of(coded: pa.ChunkedArray, counts: np.ndarray, sizes: np.ndarray, toxi
     weights = np.log(counts, dtype=np.float32)
     weights += 1
     weights *= importance.astype(np.float32)[number]
-    filled = sizes > 0
-    squares = np.add.reduceat(weights * weights, (np.cumsum(sizes) - sizes)[filled]) if filled.any() else weights
-    weights /= np.repeat(np.sqrt(squares), sizes[filled])
+    length = np.sqrt(np.bincount(example, weights * weights, minlength=n)).astype(np.float32)
+    weights /= length[example]
+
     padded = max(-(-n // BLOCK), 1) * BLOCK
-    frequent = np.zeros((min(FREQUENT, len(names)), padded), dtype=np.float32)
+    frequent = np.zeros((min(FREQUENT, len(terms)), n), dtype=np.float32)
     dense = number < len(frequent)
     frequent[number[dense], example[dense]] = weights[dense]
-    number, example, weights = number[~dense], example[~dense], weights[~dense]
-    by_term = np.argsort(number, kind="stable")
+    order = _together(frequent)
+    place = np.empty(n, dtype=np.int32)
+    place[order] = np.arange(n)
+    frequent = np.pad(frequent[:, order], ((0, 0), (0, padded - n)))
+
+    number, weights = number[~dense] - len(frequent), weights[~dense]
+    at = place[example[~dense]]
+    by_term = np.lexsort([at, number]).astype(np.int32)
+    number, at, weights = number[by_term], at[by_term], weights[by_term]
+    block = at // BLOCK
+    new = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (block[1:] != block[:-1])])[: len(at)])
+
+    def starts(numbers: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(np.bincount(numbers, minlength=max(len(terms) - len(frequent), 1))))
+
     return ExampleIndex(
-        {name: at for at, name in enumerate(names)},
+        terms,
         importance,
         frequent,
-        np.append(0, np.cumsum(both[len(frequent) :])).astype(np.int64),
-        example[by_term],
-        weights[by_term],
-        np.pad(toxic.astype(float), (0, padded - n)),
-        np.pad(ids, (0, padded - n), constant_values=-1),
+        frequent.reshape(len(frequent), padded // BLOCK, BLOCK).max(axis=2),
+        Postings(starts(number), at, weights),
+        Postings(starts(number[new]), block[new], np.maximum.reduceat(weights, new) if len(new) else weights),
+        np.pad(toxic[order].astype(float), (0, padded - n)),
+        np.pad(ids[order], (0, padded - n), constant_values=-1),
+        dict(zip(keys.tolist(), place.tolist())),
         t / n if n else 0.0,
     )
 
@@ -187,7 +258,9 @@ def index_of(coded: pa.ChunkedArray, counts: np.ndarray, sizes: np.ndarray, toxi
 def build_index(examples: DataFrame) -> ExampleIndex:
     """An index of ``doc_id, text, toxic`` rows, of which there must be a bounded number.
 
-    Equal texts are one example, toxic if one of them is labelled so.
+    Equal texts are one example, toxic if one of them is labelled so. Terms are
+    counted and numbered by Spark; the driver gets three numbers for each term of
+    an example, and each term's name once.
     """
     texts = (
         examples.where("toxic is not null")
@@ -198,21 +271,31 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     def count(batch: list[str | None]) -> list[pa.Array]:
         found = [Counter(terms_of(t)) for t in batch]
         return [
+            pa.array([key_of(t) for t in batch], pa.int64()),
             pa.array([list(c) for c in found], pa.list_(pa.string())),
             pa.array([list(c.values()) for c in found], pa.list_(pa.int32())),
         ]
 
     schema = T.StructType(
-        [T.StructField("terms", T.ArrayType(T.StringType())), T.StructField("counts", T.ArrayType(T.IntegerType()))]
+        [
+            T.StructField("key", T.LongType()),
+            T.StructField("terms", T.ArrayType(T.StringType())),
+            T.StructField("counts", T.ArrayType(T.IntegerType())),
+        ]
     )
-    found = map_texts(texts, count, schema, "found").select("doc_id", "toxic", "found.*").toArrow()  # a row per example
-    toxic, ids = (found.column(c).to_numpy().astype(np.int64) for c in ("toxic", "doc_id"))
-    sizes = pc.list_value_length(found.column("terms")).to_numpy()
-    counts = pc.list_flatten(found.column("counts")).to_numpy()
-    coded = pc.list_flatten(found.column("terms")).dictionary_encode()
-    del found  # the texts' terms, far larger than their codes
-    pa.default_memory_pool().release_unused()
-    return index_of(coded, counts, sizes, toxic, ids)
+    found = map_texts(texts, count, schema, "found").select("doc_id", "toxic", "found.*")
+    numbered = store(with_row_number(found, [F.col("key")], "example"), "toxicity-examples")
+    entries = numbered.select(F.col("example").cast("int"), F.explode(F.arrays_zip("terms", "counts")).alias("e"))
+    entries = entries.select("example", F.col("e.terms").alias("term"), F.col("e.counts").alias("count"))
+    terms = entries.groupBy("term").agg(F.count(F.lit(1)).alias("examples"))
+    terms = store(with_row_number(terms, [F.desc("examples"), F.col("term")], "number"), "toxicity-terms")
+    names = terms.select("number", "term").toArrow().sort_by("number").column("term")
+    labels = numbered.select("example", "doc_id", "toxic", "key").toArrow().sort_by("example")
+    rows = entries.join(terms, "term").select(F.col("number").cast("int"), "example", "count").toArrow()
+    number, example, counts = (rows.column(c).to_numpy() for c in ("number", "example", "count"))
+    del rows
+    toxic, ids, keys = (labels.column(c).to_numpy().astype(np.int64) for c in ("toxic", "doc_id", "key"))
+    return index_of(names, number, example, counts, toxic, ids, keys)
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex, into: str = "toxicity") -> DataFrame:

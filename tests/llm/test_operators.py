@@ -308,22 +308,53 @@ def test_nearest_examples_are_exact():
     rng = np.random.default_rng(5)
     counts = rng.integers(1, 5, (500, 900)) * (rng.random((500, 900)) < 0.2)
     names = np.array(["".join(p) for p in itertools.product("abcdefghij", repeat=3)][:900])
-    terms = pa.chunked_array([names[row > 0].tolist() for row in counts], pa.string()).dictionary_encode()
-    index = toxicity.index_of(terms, counts[counts > 0], (counts > 0).sum(axis=1), rng.integers(0, 2, 500), np.arange(500))
+    names = names[np.argsort(-(counts > 0).sum(axis=0), kind="stable")]
+    counts = counts[:, np.argsort(-(counts > 0).sum(axis=0), kind="stable")]
+    example, number = np.nonzero(counts)
+    index = toxicity.index_of(
+        pa.chunked_array([names.tolist()]), number, example, counts[example, number], rng.integers(0, 2, 500), np.arange(500), np.arange(500)
+    )
     assert len(index.terms) == 900 > len(index.frequent)
-    importance = index.importance[[index.terms[t] for t in names]]
-    assert importance.min() > 0
-    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * importance
+    assert index.importance.min() > 0
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * index.importance
     weights /= np.linalg.norm(weights, axis=1, keepdims=True)
     for size in (1, 4, 300):
         chosen = [rng.choice(900, size=size, replace=False) for _ in range(20)]
-        entries, cosines = index.nearest([index.vector(" ".join(names[c])) for c in chosen])
-        for c, got, near in zip(chosen, entries, cosines):
-            every = weights[:, c] @ importance[c] / np.linalg.norm(importance[c])
+        left_out = [int(index.keys[k]) if k % 2 else -1 for k in range(20)]
+        entries, cosines = index.nearest([index.vector(" ".join(names[c])) for c in chosen], left_out)
+        for k, (c, got, near) in enumerate(zip(chosen, index.ids[entries], cosines)):
+            every = weights[:, c] @ index.importance[c] / np.linalg.norm(index.importance[c])
+            if k % 2:
+                every[k] = -1
             assert np.allclose(near, np.sort(every)[::-1][: toxicity.NEIGHBOURS], atol=2e-5)
             assert np.allclose(every[got], near, atol=2e-5) and len(set(got.tolist())) == toxicity.NEIGHBOURS
 
 
+def test_bounds_skip_blocks(monkeypatch):
+    # Two groups of examples without a common term: texts of one are never compared with the other.
+    rng = np.random.default_rng(2)
+    group = np.repeat([0, 1], 640)
+    example, number = np.repeat(np.arange(1_280), 12), (rng.integers(0, 60, (1_280, 12)) * 2 + group[:, None]).ravel()
+    names = pa.chunked_array([[f"{'xy'[k % 2]}{'abcdefgh'[k // 2 // 8]}{'abcdefgh'[k // 2 % 8]}" for k in range(120)]])
+    index = toxicity.index_of(names, number, example, np.ones(len(number)), group, np.arange(1_280), np.arange(1_280))
+    computed = []
+    add = toxicity.ExampleIndex._add_cosines
+    monkeypatch.setattr(toxicity.ExampleIndex, "_add_cosines", lambda *a: (computed.append(a[4].sum()), add(*a)))
+    index.nearest([index.vector("xaa xab xac xbd")])
+    assert sum(computed) <= 640 // toxicity.BLOCK + 1
+
+
+def test_no_text_is_its_own_evidence(spark):
+    # Made up for the test: one toxic label among equal words, and a copy of that text without a label.
+    rows = [(k, f"plain words of number {'abcdefgh'[k]}", 0) for k in range(8)] + [(8, "plain words of nobody", 1)]
+    docs = spark.createDataFrame([(k, t) for k, t, _ in rows] + [(9, "plain words of nobody")], DOCUMENTS)
+    index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    found = {r["doc_id"]: r["toxicity"] for r in toxicity.score_texts(docs, index).collect()}
+    assert found[8] == found[9] and found[8]["score"] < 0.5
+    for doc_id, toxic in found.items():
+        assert doc_id not in {e["doc_id"] for e in toxic["evidence"]}
+
+
 def test_toxicity_of_rare_words(spark):
     # Made up for the test: each abusive word stands in two examples only.
     rows = [(k, f"you are a {'grumbler' if k % 2 else 'twaddler'} and number {'abcdefgh'[k]}", 1) for k in range(4)]
@@ -341,6 +372,8 @@ def test_toxicity_on_held_out_rows(spark):
     scored = toxicity.score_documents(docs, labels)
     rows = scored.where("held_out").join(labels, "doc_id").collect()
     assert np.mean([r["predicted"] == r["toxic"] for r in rows]) > 0.9
+    learned = scored.where("not held_out").join(labels, "doc_id").collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in learned]) > 0.9
     # Without any label nothing counts as toxic.
     assert {r["predicted"] for r in toxicity.score_documents(docs.limit(5), labels.limit(0)).collect()} == {0}
 

@@ -61,7 +61,7 @@ def test_collocations_match_brute_force(spark, invented_rows, parts):
 
 
 def test_small_shards_lose_nothing(spark, invented_rows, monkeypatch):
-    monkeypatch.setattr(phrases, "SHARD_CHARS", 500)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 500)
     docs = spark.createDataFrame(invented_rows, COLUMNS)
     got = sorted(tuple(r) for r in phrases.collocations(docs, most=5).collect())
     assert got == all_collocations(invented_rows, most=5)
