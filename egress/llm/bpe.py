@@ -36,7 +36,7 @@ CHUNK_CHARS = 1_000_000
 # Whether the tokenizers library spreads a batch over threads; it reads this at every batch.
 THREADS = "TOKENIZERS_PARALLELISM"
 
-RESULT = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+IDS, DECODED = T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())
 _WORD = re.compile(WORD)
 
 # Ids, first and last offsets of a text's tokens.
@@ -157,26 +157,25 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _tokens(texts: list[str | None], vocabulary: str) -> list[pa.Array]:
-    ids, decoded = [], []
+def _tokens(texts: list[str | None], vocabulary: str, decode: bool) -> list[pa.Array]:
     coder = encoder(vocabulary)
-    for one in coder.encode(texts):
-        ids.append(one)
-        decoded.append(coder.decode(one))
+    ids = list(coder.encode(texts))
     offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
     values = np.concatenate(ids) if ids else np.zeros(0, dtype="<u4")
-    return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32))), pa.array(decoded, pa.string())]
+    made = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))]
+    return [*made, pa.array([coder.decode(i) for i in ids], pa.string())] if decode else made
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, into: str = "tokens") -> DataFrame:
-    """Add ``into``, a struct of ``ids`` and ``decoded``, to every row of ``docs``.
+def encode(docs: DataFrame, vocabulary: str | None = None, into: str = "tokens", decode: bool = False) -> DataFrame:
+    """Add ``into``, a struct of ``ids`` and, if asked for, the ``decoded`` text, to every row of ``docs``.
 
     ``vocabulary`` is a vocabulary file's path. Special tokens are not added, but
     their names in a text are encoded as such. A null text counts as empty and
-    has no tokens.
+    has no tokens; repeated rows have equal tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
-    return map_texts(docs, lambda texts: _tokens(texts, shared.value), RESULT, into)
+    result = T.StructType([IDS, DECODED] if decode else [IDS])
+    return map_texts(docs, lambda texts: _tokens(texts, shared.value, decode), result, into)
 
 
 def _digests(texts: list[str | None], vocabulary: str) -> list[pa.Array]:

@@ -14,18 +14,18 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from egress.llm.frames import free_name, map_texts, store, with_row_number
+from egress.llm.frames import free_name, map_texts, store
 
 # Labelled rows to fit to, at most.
 EXAMPLES = 20_000
@@ -72,6 +72,26 @@ def key_of(text: str | None) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
+@dataclass
+class Terms:
+    """The terms of the examples, numbered from the most frequent one."""
+
+    names: pa.ChunkedArray
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {name: at for at, name in enumerate(self.names.to_pylist())}
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's known terms, in order, and how often it has each."""
+        words = terms_of(text)
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+        return np.unique(found[found >= 0], return_counts=True)
+
+
 @dataclass
 class Postings:
     """For each term, from the first one on, a stretch of places and weights."""
@@ -90,14 +110,14 @@ class Postings:
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples, by term; terms are numbered from the most frequent one.
+    """Unit vectors of the examples, by term.
 
     ``frequent[term, example]`` has the weights of the first terms and ``postings``
     those of the others. ``frequent_most`` and ``most`` have the largest weights in
     each block instead. Examples are padded with empty ones to whole blocks.
     """
 
-    terms: pa.ChunkedArray
+    terms: Terms
     importance: np.ndarray
     frequent: np.ndarray
     frequent_most: np.ndarray
@@ -108,15 +128,9 @@ class ExampleIndex:
     keys: dict[int, int]
     average: float
 
-    @cached_property
-    def numbers(self) -> dict[str, int]:
-        return {name: at for at, name in enumerate(self.terms.to_pylist())}
-
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text, in order, and their weights in its unit vector."""
-        words = terms_of(text)
-        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        terms, times = np.unique(found[found >= 0], return_counts=True)
+        terms, times = self.terms.count(text)
         weights = (1 + np.log(times)) * self.importance[terms]
         return terms, weights / max(np.linalg.norm(weights), 1e-300)
 
@@ -200,12 +214,11 @@ def _together(frequent: np.ndarray) -> np.ndarray:
 
 
 def index_of(
-    terms: pa.ChunkedArray, number: np.ndarray, example: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, keys: np.ndarray
+    terms: Terms, number: np.ndarray, example: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, keys: np.ndarray
 ) -> ExampleIndex:
     """An index of examples from how often (``counts``) an ``example`` has the term with a ``number``.
 
-    ``terms`` are the names by number, the most frequent first. ``toxic``, ``ids``
-    and ``keys`` belong to the examples.
+    ``toxic``, ``ids`` and ``keys`` belong to the examples.
     """
     n, t = len(toxic), float(toxic.sum())
     both = np.bincount(number, minlength=len(terms)).astype(float)
@@ -258,44 +271,37 @@ def index_of(
 def build_index(examples: DataFrame) -> ExampleIndex:
     """An index of ``doc_id, text, toxic`` rows, of which there must be a bounded number.
 
-    Equal texts are one example, toxic if one of them is labelled so. Terms are
-    counted and numbered by Spark; the driver gets three numbers for each term of
-    an example, and each term's name once.
+    Equal texts are one example, toxic if one of them is labelled so. Tasks count
+    the terms; the driver gets each term's name once, and two numbers for each
+    term of an example.
     """
     texts = (
         examples.where("toxic is not null")
         .groupBy(F.coalesce("text", F.lit("")).alias("text"))
         .agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("doc_id"), F.max("toxic").alias("toxic"))
     )
+    texts = store(texts, "toxicity-examples")
+
+    def distinct(batch: list[str | None]) -> list[pa.Array]:
+        return [pa.array([list(set(terms_of(t))) for t in batch], pa.list_(pa.string()))]
+
+    named = map_texts(texts, distinct, T.StructType([T.StructField("terms", T.ArrayType(T.StringType()))]), "found")
+    named = named.select(F.explode("found.terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("examples"))
+    terms = Terms(named.toArrow().sort_by([("examples", "descending"), ("term", "ascending")]).column("term"))
+    shared = examples.sparkSession.sparkContext.broadcast(terms)
 
     def count(batch: list[str | None]) -> list[pa.Array]:
-        found = [Counter(terms_of(t)) for t in batch]
-        return [
-            pa.array([key_of(t) for t in batch], pa.int64()),
-            pa.array([list(c) for c in found], pa.list_(pa.string())),
-            pa.array([list(c.values()) for c in found], pa.list_(pa.int32())),
-        ]
-
-    schema = T.StructType(
-        [
-            T.StructField("key", T.LongType()),
-            T.StructField("terms", T.ArrayType(T.StringType())),
-            T.StructField("counts", T.ArrayType(T.IntegerType())),
-        ]
-    )
-    found = map_texts(texts, count, schema, "found").select("doc_id", "toxic", "found.*")
-    numbered = store(with_row_number(found, [F.col("key")], "example"), "toxicity-examples")
-    entries = numbered.select(F.col("example").cast("int"), F.explode(F.arrays_zip("terms", "counts")).alias("e"))
-    entries = entries.select("example", F.col("e.terms").alias("term"), F.col("e.counts").alias("count"))
-    terms = entries.groupBy("term").agg(F.count(F.lit(1)).alias("examples"))
-    terms = store(with_row_number(terms, [F.desc("examples"), F.col("term")], "number"), "toxicity-terms")
-    names = terms.select("number", "term").toArrow().sort_by("number").column("term")
-    labels = numbered.select("example", "doc_id", "toxic", "key").toArrow().sort_by("example")
-    rows = entries.join(terms, "term").select(F.col("number").cast("int"), "example", "count").toArrow()
-    number, example, counts = (rows.column(c).to_numpy() for c in ("number", "example", "count"))
+        found = [shared.value.count(t) for t in batch]
+        return [pa.array([key_of(t) for t in batch], pa.int64()), *(pa.array(list(c), pa.list_(pa.int32())) for c in zip(*found))]
+
+    lists = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("terms", "counts")]
+    counted = map_texts(texts, count, T.StructType([T.StructField("key", T.LongType()), *lists]), "found")
+    rows = counted.select("doc_id", "toxic", "found.*").toArrow().sort_by("key")  # a row per example
+    number, counts = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("terms", "counts"))
+    example = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows.column("terms")).to_numpy())
+    toxic, ids, keys = (rows.column(c).to_numpy().astype(np.int64) for c in ("toxic", "doc_id", "key"))
     del rows
-    toxic, ids, keys = (labels.column(c).to_numpy().astype(np.int64) for c in ("toxic", "doc_id", "key"))
-    return index_of(names, number, example, counts, toxic, ids, keys)
+    return index_of(terms, number, example, counts, toxic, ids, keys)
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex, into: str = "toxicity") -> DataFrame:

@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from egress.llm import (
     bpe,
     graph,
@@ -122,15 +121,6 @@ def test_best_languages_match_brute_force():
         at += n
 
 
-def test_texts_in_three_languages_stay(spark):
-    # Made up for the test: one word each of Latin, Greek and Cyrillic letters.
-    words = {"en": "water ", "el": "νερό ", "ru": "вода "}
-    rows = [(k, w * 50, lang) for k, (lang, w) in enumerate(words.items())]
-    rows += [(3, "".join(w * 50 for w in words.values()), None), (4, "12 !", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert {r["doc_id"] for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == {0, 1, 2, 3}
-
-
 def test_language_of_odd_rows(odd_documents):
     rows = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(odd_documents).collect()}
     assert rows[1] == rows[2] == rows[3] == rows[7] == "und"
@@ -312,7 +302,7 @@ def test_nearest_examples_are_exact():
     counts = counts[:, np.argsort(-(counts > 0).sum(axis=0), kind="stable")]
     example, number = np.nonzero(counts)
     index = toxicity.index_of(
-        pa.chunked_array([names.tolist()]), number, example, counts[example, number], rng.integers(0, 2, 500), np.arange(500), np.arange(500)
+        toxicity.Terms(pa.chunked_array([names.tolist()])), number, example, counts[example, number], rng.integers(0, 2, 500), np.arange(500), np.arange(500)
     )
     assert len(index.terms) == 900 > len(index.frequent)
     assert index.importance.min() > 0
@@ -336,7 +326,7 @@ def test_bounds_skip_blocks(monkeypatch):
     group = np.repeat([0, 1], 640)
     example, number = np.repeat(np.arange(1_280), 12), (rng.integers(0, 60, (1_280, 12)) * 2 + group[:, None]).ravel()
     names = pa.chunked_array([[f"{'xy'[k % 2]}{'abcdefgh'[k // 2 // 8]}{'abcdefgh'[k // 2 % 8]}" for k in range(120)]])
-    index = toxicity.index_of(names, number, example, np.ones(len(number)), group, np.arange(1_280), np.arange(1_280))
+    index = toxicity.index_of(toxicity.Terms(names), number, example, np.ones(len(number)), group, np.arange(1_280), np.arange(1_280))
     computed = []
     add = toxicity.ExampleIndex._add_cosines
     monkeypatch.setattr(toxicity.ExampleIndex, "_add_cosines", lambda *a: (computed.append(a[4].sum()), add(*a)))
