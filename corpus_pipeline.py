@@ -7,7 +7,7 @@ repeats one stage at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,19 @@ from egress.llm.frames import free_name, store
 from egress.sources.tables import read_table
 
 
-def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no span of any language is found: those without a letter.
+def label_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Write each text's main language into ``lang`` and keep the ``languages`` asked for, by default all.
 
     Languages are learnt from the documents that carry a label. A text may mix
-    any number of them.
+    any number of them; one without a letter has none and is dropped.
     """
     into = free_name(docs, "language")
     found = language.detect(docs, language.train_or_blank(docs), into)
     known = F.col(f"{into}.spans").isNotNull() & (F.size(f"{into}.spans") > 0)
-    return found.where(known).drop(into)
+    wanted = known if languages is None else known & F.col(f"{into}.lang").isin(*languages)
+    return found.where(wanted).withColumn("lang", F.col(f"{into}.lang")).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +58,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; returns ``doc_id, source, n_tokens, ids``."""
+    """Encode every text; returns ``doc_id, source, lang, n_tokens, ids``."""
     into = free_name(docs, "tokens")
-    found = bpe.encode(docs.select("doc_id", "source", "text"), into=into)
-    return found.select("doc_id", "source", F.size(f"{into}.ids").alias("n_tokens"), F.col(f"{into}.ids").alias("ids"))
+    found = bpe.encode(docs.select("doc_id", "source", "lang", "text"), into=into)
+    ids = F.col(f"{into}.ids")
+    return found.select("doc_id", "source", "lang", F.size(ids).alias("n_tokens"), ids.alias("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("language", keep_known_language),
+    ("language", label_languages),
     ("line_dedup", drop_shared_lines),
     ("near_duplicates", keep_one_of_near_duplicates),
     ("mixing", mix_sources),
