@@ -84,13 +84,6 @@ def _csv_row_bytes(encoded: DataFrame, csv_options: dict[str, str]) -> Column:
     return F.octet_length(F.to_csv(padded, opts)) - 2 + 1
 
 
-def csv_sizes(encoded: DataFrame, csv_options: dict[str, str]) -> tuple[int, int, int]:
-    """``(rows, bytes, bytes of the longest row)`` of all of ``encoded`` as CSV."""
-    size = _csv_row_bytes(encoded, csv_options)
-    r = encoded.select(size.alias("b")).agg(F.count("b").alias("n"), F.sum("b").alias("s"), F.max("b").alias("m")).first()
-    return r["n"], r["s"] or 0, r["m"] or 1
-
-
 def estimate_csv_row_bytes(
     encoded: DataFrame, csv_options: dict[str, str], sample_rows: int = SAMPLE_ROWS
 ) -> tuple[float, int]:

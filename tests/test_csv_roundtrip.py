@@ -114,7 +114,7 @@ def test_zero_rows_still_write_a_header(spark):
 
 
 def test_files_rotate_past_the_target_with_headers(spark, monkeypatch):
-    monkeypatch.setattr("egress.sinks.csv.LEAST_ROWS", 100)
+    monkeypatch.setattr("egress.sinks.csv.PART_ROWS", 100)
     # Short rows first: the size of a file must not follow from its table's first rows.
     df = spark.range(5000).selectExpr("id", "repeat('x', IF(id < 2500, 1, 200)) AS pad")
     folder = new_work_dir(spark, f"csv-rot-{uuid.uuid4().hex[:6]}")
@@ -126,6 +126,27 @@ def test_files_rotate_past_the_target_with_headers(spark, monkeypatch):
     assert max(size for _, size in files) < 200_000 + 2 * 210 * 100
 
 
+def test_small_parts_become_one_file(spark):
+    # Made-up rows: a header and a value with line breaks, nulls, rows spread over many tasks, some without any.
+    df = spark.range(900).selectExpr("id AS `a\n\"b`", "IF(id % 3 = 0, null, concat('x\n', id)) AS v").repartition(13).where("v is null or `a\n\"b` > 20")
+    folder = new_work_dir(spark, "csv-join")
+    [(name, size)] = write_csv_table(df, folder, "many")
+    path = os.path.join(folder.replace("file:", ""), name)
+    assert name == "many.csv" and os.path.getsize(path) == size and os.listdir(os.path.dirname(path)).count("many.csv") == 1
+    assert sorted(read_csv(spark, path, df.schema).collect(), key=repr) == sorted(df.collect(), key=repr)
+    one = df.select("v")
+    write_csv_table(one, folder, "one")
+    back = read_csv(spark, f"{folder}/one.csv", one.schema)
+    assert sorted(back.collect(), key=repr) == sorted(one.collect(), key=repr)
+
+
+def test_parts_are_joined_up_to_the_target():
+    from egress.sinks.csv import group_parts
+
+    assert [list(g) for g in group_parts([4, 3, 3, 11, 1, 9], 10)] == [[0, 1, 2], [3], [4, 5]]
+    assert group_parts([], 10) == []
+
+
 def test_missing_rows_counts_multiset_difference(spark):
     from egress.operators.checks import missing_rows
 
