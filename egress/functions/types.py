@@ -201,18 +201,22 @@ NESTED_TYPE_WORDS = {
     "byte": "tinyint", "tinyint": "tinyint", "short": "smallint", "smallint": "smallint", "integer": "int", "int": "int",
     "long": "bigint", "bigint": "bigint", "real": "float", "float": "float", "double": "double",
     "decimal": "decimal", "numeric": "decimal", "dec": "decimal",
+    r"interval\s+day\s+to\s+second": "interval day to second",
+    r"interval\s+year\s+to\s+month": "interval year to month",
+    "interval": "interval",
 }
 
 
 def nested_type_text(type_text: Column) -> Column:
     """Spark's simple string for a lakehouse array, map or struct type text.
 
-    Only words in the place of a type are translated; field names, which a
-    colon follows, stay as they are.
+    Only words in the place of a type are translated. Field names, which a colon
+    follows, keep their case and inner spaces, and ``NOT NULL`` stays.
     """
-    t = F.regexp_replace(F.trim(type_text), r"\s+", "")
+    t = F.regexp_replace(F.trim(type_text), r"\s*([<>,:()])\s*", "$1")
+    t = F.regexp_replace(t, r"(?i)\s+not\s+null(?=[,>])", " NOT NULL")
     for word, name in NESTED_TYPE_WORDS.items():
-        t = F.regexp_replace(t, rf"(?i)(?<=^|[<,:]){word}(?=[<>,(]|$)", name)
+        t = F.regexp_replace(t, rf"(?i)(?<=[<,:]|^){word}(?=[<>,(]|$| NOT NULL)", name)
     return F.when(t.rlike(r"^(array|map|struct)<.*>$"), t).otherwise(F.lit("string"))
 
 

@@ -49,18 +49,48 @@ def extract_columns(df: DataFrame, table: str, columns: Sequence[str]) -> DataFr
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def _text_changes(c: Column, out: Column, spark_type: str) -> Column:
+    """Whether readable text loses something in its declared type: digits, a time of day or a zone."""
+    if spark_type.startswith("decimal"):
+        scale = int(spark_type.rstrip(")").split(",")[1]) if "," in spark_type else 0
+        digits = c.rlike(rf"^[^eE]*\.\d{{{scale}}}\d*[1-9]")
+        return digits | (c.rlike("[eE]") & (out.cast("double") != c.try_cast("double")))
+    if spark_type == "date":
+        return c.rlike(r"\d[T ].*[1-9]")
+    if spark_type == "timestamp":
+        return c.rlike(r"\.\d{6}\d*[1-9]")
+    if spark_type == "timestamp_ntz":
+        return c.rlike(r"\.\d{6}\d*[1-9]") | c.rlike(r":\d+(\.\d*)?\s*([+-]|[A-Za-z])")
+    return F.lit(False)
+
+
+def _changes(c: Column, out: Column, source: T.DataType, spark_type: str) -> Column:
+    """Whether a value that could be cast is another one now."""
+    if isinstance(source, T.StringType):
+        return _text_changes(c, out, spark_type)
+    if isinstance(source, T.NumericType) and spark_type.split("(")[0] in NUMERIC_TYPES:
+        same = out.eqNullSafe(c)
+        # A float handed over as a double is the same value if both read alike.
+        return ~(same | (out.cast("string") == c.cast("string"))) if spark_type == "float" else ~same
+    if isinstance(source, T.NumericType) and spark_type == "boolean":
+        return ~out.cast("int").eqNullSafe(c)
+    if isinstance(source, (T.TimestampType, T.TimestampNTZType)) and spark_type == "date":
+        return ~out.cast(source).eqNullSafe(c)
+    return F.lit(False)
+
+
 def conform_column(c: Column, plan: ColumnPlan, source: T.DataType | None = None) -> Column:
     """The column in its declared type; a value that the type cannot hold unchanged fails the run.
 
     ``source`` is the column's present type. This holds whatever the session
-    says about casts. Text may be written in other ways (``007``) and only has to be readable.
+    says about casts. Text may be written in other ways (``007``, ``1.50``), but
+    none of its digits, times or zones may be lost. A double fits ``float`` if it is
+    one, or if it reads like one (``0.1``).
     """
     out = c.cast(plan.spark_type)
     if source is not None and source.simpleString() != plan.spark_type:
         out = c.try_cast(plan.spark_type)
-        changed = out.isNull()
-        if isinstance(source, T.NumericType) and plan.spark_type.split("(")[0] in NUMERIC_TYPES:
-            changed = changed | ~out.eqNullSafe(c)
+        changed = out.isNull() | _changes(c, out, source, plan.spark_type)
         message = F.concat(F.lit(f"column {plan.name}: value does not fit {plan.spark_type}: "), c.cast("string"))
         out = F.when(c.isNotNull() & changed, F.raise_error(message)).otherwise(out)
     if plan.source_type.upper() in UUID_TYPE_NAMES:

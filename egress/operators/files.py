@@ -116,8 +116,11 @@ def stale_production_files(listing: DataFrame) -> DataFrame:
 
 
 def glob_regex(patterns: list[str]) -> str:
-    """One regular expression for file-name globs; ``*`` also matches a leading dot."""
-    return "|".join(f"(?:{fnmatch.translate(p)})" for p in patterns)
+    """One regular expression for file-name globs; ``*`` also matches a leading dot.
+
+    It ends at the very end of a name: a line break there is part of the name.
+    """
+    return "|".join(rf"(?:^{fnmatch.translate(p)[:-2]}\z)" for p in patterns)
 
 
 def scan_stored_files(listing: DataFrame, folder: str, patterns: list[str]) -> DataFrame:

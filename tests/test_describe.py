@@ -129,3 +129,34 @@ def test_unknown_format_is_rejected_before_writing(spark, odd):
     with pytest.raises(UnsupportedFormatError):
         write_named(spark.range(3), target, "UnsupportedType")
     assert not hadoop_fs.exists(spark, target)
+
+
+def test_lines_without_their_source_type_are_described(spark):
+    from egress.operators.requests import describe_lakehouse_dataset
+
+    # Made up for the test: the second line of the request lost its source type.
+    requests = spark.createDataFrame(
+        [(1, 7, "validate", "databrickssql", None, "lake", "s", "t1", None), (2, 7, "validate", None, None, "lake", "s", "t2", None)],
+        "line_id long, request_id long, kind string, source_type string, source_server string, source_catalog string, "
+        "schema_name string, table_name string, column_name string",
+    )
+    tables = spark.createDataFrame(
+        [("lakehouse", "lake", "s", t, "", None) for t in ("t1", "t2", "t3")],
+        "cat_kind string, cat_source string, schema_name string, table_name string, table_description string, schema_comment string",
+    )
+    columns = spark.createDataFrame(
+        [("lakehouse", "lake", "s", t, "c", 0, "", "INT") for t in ("t1", "t2", "t3")],
+        "cat_kind string, cat_source string, schema_name string, table_name string, column_name string, position int, "
+        "column_description string, datatype string",
+    )
+    [row] = describe_lakehouse_dataset(requests, tables, columns).collect()
+    assert [t["name"] for t in row["tables"]] == ["t1", "t2"]
+
+
+def test_patterns_match_whole_file_names(spark):
+    from egress.operators.files import scan_stored_files
+
+    names = ["a.csv", "a.csv\n", "b\n.csv", ".csv", "xa.csvx", "deep/er/a.csv"]
+    listing = spark.createDataFrame([(f"/mnt/x/{n}", b"1") for n in names], "path string, content binary")
+    found = {r["relative_path"] for r in scan_stored_files(listing, "/mnt/x", ["*.csv"]).collect()}
+    assert found == {"a.csv", "b\n.csv", ".csv", "deep/er/a.csv"}

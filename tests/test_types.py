@@ -69,6 +69,17 @@ def test_named_cases(spark, row, expected):
     assert resolve(spark, [row])[0][0] == expected
 
 
+def test_nested_types_keep_field_names(spark):
+    texts = {
+        "STRUCT<my field: LONG, Int: array< string >>": "struct<my field:bigint,Int:array<string>>",
+        "struct<a:int NOT NULL,b:interval DAY  TO SECOND>": "struct<a:int NOT NULL,b:interval day to second>",
+        "MAP<STRING, DECIMAL(10, 2)>": "map<string,decimal(10,2)>",
+        "array": "string",
+    }
+    rows = [("databrickssql", "STRUCT", text, None, None) for text in texts]
+    assert [t for t, _ in resolve(spark, rows)] == list(texts.values())
+
+
 def test_unmapped_names_are_flagged_but_rule_types_are_not(spark):
     rows = [
         ("mysql", "int4", None, None, None),
