@@ -4,17 +4,21 @@ Each job writes below a fresh work folder of the run (under the session's
 checkpoint folder), laid out as a storage root: ``staging/``,
 ``production/`` and ``superseded/``.
 
-Publishing a staged file release copies its files to production on
-executors, reads the copies back to compare SHA-512 digests, writes the
-manifest, and only then clears staging by moving the release folder to
-``superseded/``. Nothing is deleted.
+Publishing a staged file release copies its files beside production on
+executors, reads the copies back to compare SHA-512 digests, puts them in
+place, writes the manifest, and only then clears staging by moving the release
+folder to ``superseded/``. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +30,7 @@ from egress.plans.files import EmptyStagingError
 from egress.plans.package import (
     InvalidRequestError,
     PackageRequest,
+    StagedTable,
     TableRequest,
     catalog_with_nullability,
     package_release,
@@ -37,10 +42,14 @@ from egress.session import materialize, new_work_dir
 from egress.sinks import csv as csvsink
 from egress.sinks.formats import read_named, write_named
 from egress.sources import hadoop_fs
-from egress.sources.files import copy_files, csv_headers, file_digests, list_files
+from egress.sources.files import copy_files, csv_headers, file_digests, list_files, place_files
 from egress.sources.tables import read_table
 
 
+# What follows a table's name in its CSV file or files.
+TABLE_FILE = re.compile(r"(\.\d{5})?\.csv\Z")
+
+
 def _release_root(spark: SparkSession) -> str:
     return hadoop_fs.qualify(spark, new_work_dir(spark, "release"))
 
@@ -180,45 +189,61 @@ def check_disclosure(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing staged file releases
 
 
+def _table_of(relative_path: str) -> str:
+    """The table a release file belongs to, as ``schema/table``; other files stand for themselves."""
+    name = relative_path.removeprefix(OUTPUTS)
+    if name == relative_path or "/" not in name:
+        return relative_path
+    schema, table = name.split("/")[:2]
+    return f"{schema}/{TABLE_FILE.sub('', table)}"
+
+
 def publish_folder_release(spark: SparkSession, root: str, project: str, start_time: str) -> DataFrame:
     """Promote one staged release folder and return its production manifest.
 
-    Copies every staged file to the same relative path in production,
-    verifies the copies' digests, writes the manifest, then moves the staging
-    release folder to ``superseded/``. Fails with no change on empty staging.
+    Staged files are copied beside production and read back. Once all digests
+    agree, they take the place of the same tables' earlier files, which move to
+    ``superseded/``; other production files stay. Then the manifest is written and
+    staging moves to ``superseded/``. As staging is cleared last, a promotion that
+    was stopped starts again and copies only what is missing. Fails with no
+    change on empty staging.
     """
-    base = root.rstrip("/")
-    staging = f"{base}/staging/{project}/{start_time}"
-    production = hadoop_fs.qualify(spark, f"{base}/production/{project}/{start_time}")
-    files = materialize(spark, list_files(spark, staging))
-    if not files.limit(1).count():
-        raise EmptyStagingError(f"No files found in Staging: {project}/{start_time}")
-    pairs = files.withColumn("target_path", F.concat(F.lit(production + "/"), F.col("relative_path")))
-    parts = max(1, min(spark.sparkContext.defaultParallelism, files.count()))
-    copied = materialize(spark, copy_files(pairs, parts))
-    # Read every copy back; its digest both verifies the copy and enters the manifest.
-    back = materialize(
-        spark,
-        file_digests(copied.select(F.col("target_path").alias("path")), 512, parts).withColumnRenamed("hash_value", "_back"),
+    base = hadoop_fs.qualify(spark, root).rstrip("/")
+    release, run = f"{project}/{start_time}", uuid.uuid4().hex[:8]
+    staging, production, arriving = (f"{base}/{zone}/{release}" for zone in ("staging", "production", "arriving"))
+    staged = {path.removeprefix(f"{staging}/"): size for path, size in hadoop_fs.list_files_recursive(spark, staging)}
+    if not staged:
+        raise EmptyStagingError(f"No files found in Staging: {release}")
+    arrived = {path.removeprefix(f"{arriving}/"): size for path, size in hadoop_fs.list_files_recursive(spark, arriving)}
+    tasks = max(1, min(4 * spark.sparkContext.defaultParallelism, len(staged)))
+    pairs = spark.createDataFrame(
+        [(f"{staging}/{n}", f"{arriving}/{n}", arrived.get(n) == size) for n, size in staged.items()],
+        "path string, target_path string, there boolean",
     )
-    bad = copied.join(back, copied.target_path == back.path, "left").where(
-        F.col("_back").isNull() | (F.col("_back") != F.col("hash_value"))
+    copied = copy_files(pairs.where(~F.col("there")), tasks).select("target_path", "hash_value")
+    earlier = file_digests(pairs.where("there"), 512, tasks).join(pairs, "path").select("target_path", "hash_value")
+    expected = materialize(spark, copied.unionByName(earlier))
+    back = materialize(spark, file_digests(expected.select(F.col("target_path").alias("path")), 512, tasks))
+    bad = expected.join(back.toDF("target_path", "back", "total_bytes"), "target_path", "left").where(
+        F.col("back").isNull() | (F.col("back") != F.col("hash_value"))
     )
-    if bad.limit(1).count():
-        raise RuntimeError("copied bytes differ from the staged files; staging was left as it was")
-    prod_files = list_files(spark, production)
-    earlier = prod_files.join(back.select("path"), "path", "left_anti")
-    digests = back.select("path", F.col("_back").alias("hash_value"), "total_bytes").unionByName(
-        file_digests(earlier, 512, parts)
-    )
-    manifest = materialize(
-        spark,
-        digests.join(prod_files.select("path", "relative_path"), "path").select(
-            F.col("relative_path").alias("file_path"), "hash_value", "total_bytes"
-        ),
-    )
-    manifest.write.mode("errorifexists").parquet(f"{base}/manifests/{project}/{start_time}-{uuid.uuid4().hex[:8]}")
-    hadoop_fs.rename(spark, staging, f"{base}/superseded/{project}/{start_time}-published-{uuid.uuid4().hex[:8]}")
+    if not bad.isEmpty():
+        raise RuntimeError("copied bytes differ from the staged files; staging and production were left as they were")
+
+    tables = {_table_of(n) for n in staged}
+    present = [path.removeprefix(f"{production}/") for path, _ in hadoop_fs.list_files_recursive(spark, production)]
+    replaced = [n for n in present if _table_of(n) in tables]
+    place_files(spark, [([f"{production}/{n}"], f"{base}/superseded/{release}-replaced-{run}/{n}") for n in replaced])
+    place_files(spark, [([f"{arriving}/{n}"], f"{production}/{n}") for n in staged])
+
+    kept = [(f"{production}/{n}",) for n in set(present) - set(replaced)]
+    digests = back.withColumn("path", F.concat(F.lit(f"{production}/"), F.substring("path", len(arriving) + 2, 1 << 30)))
+    if kept:
+        digests = digests.unionByName(file_digests(spark.createDataFrame(kept, "path string"), 512, tasks))
+    relative = F.substring("path", len(production) + 2, 1 << 30)
+    manifest = materialize(spark, digests.select(relative.alias("file_path"), "hash_value", "total_bytes"))
+    manifest.write.mode("errorifexists").parquet(f"{base}/manifests/{release}-{run}")
+    hadoop_fs.rename(spark, staging, f"{base}/superseded/{release}-published-{run}")
     return manifest
 
 
@@ -293,16 +318,41 @@ def research_package_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def package_research_requests(spark: SparkSession, folder: str, max_parallel: int = 4) -> DataFrame:
-    """Package every research request into its own staging folder; reject unknown names.
+@dataclass(frozen=True)
+class ResearchRequests:
+    """The package requests on the research schema in submission order, with the catalog facts to check them."""
+
+    requests: list[Row]
+    catalog: DataFrame
+    facts: dict
+
+    def request(self, row: Row) -> PackageRequest:
+        """What a request asks for, its columns in the order of ``operators.requests.extract_dataset``."""
+        tables: dict[str, dict[str, tuple]] = {}
+        for c in row["cols"]:
+            if c["table_name"] is not None and c["column_name"] is not None:
+                columns = tables.setdefault(c["table_name"], {})
+                position = math.inf if c["position"] is None else c["position"]
+                best, line = columns.get(c["column_name"], (math.inf, math.inf))
+                columns[c["column_name"]] = (min(best, position), min(line, c["line_id"]))
+        named = tuple(TableRequest(t, tuple(sorted(c, key=c.get))) for t, c in tables.items())
+        return PackageRequest(row["project"], row["start_time"], RESEARCH_SCHEMA, named, (row["format"] or "").lower())
+
+    def package(self, spark: SparkSession, folder: str, row: Row, root: str) -> list[StagedTable] | None:
+        """Stage a request below ``root``; nothing is written for a request that must be rejected (``None``)."""
+        if row["bad"]:
+            return None
+        source = RESEARCH_CATALOG if (row["source_type"] or "").lower() == "databrickssql" else RESEARCH_SERVER
+        try:
+            return package_release(
+                spark, self.request(row), folder_reader(spark, folder), self.catalog, source, root, plans=self.facts[source]
+            )
+        except (InvalidRequestError, cf.MissingColumnsError):
+            return None
 
-    The catalog of the research schema is looked up once for all requests.
-    Releases run concurrently, one Spark job per table; requests that share
-    a staging folder (same project and start time) run in submission order,
-    so the later one replaces the earlier.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
+def research_requests(spark: SparkSession, folder: str) -> ResearchRequests:
+    """Look up the research schema's catalog once and check the names of all requests against it."""
     from egress.operators import requests as rq
     from egress.plans.package import column_plans
 
@@ -321,54 +371,44 @@ def package_research_requests(spark: SparkSession, folder: str, max_parallel: in
             F.min_by("destination_format", "line_id").alias("format"),
             F.min("submitted_at").alias("submitted_at"),
             F.max("_bad").alias("bad"),
-            F.array_sort(F.collect_list(F.struct("position", "line_id", "table_name", "column_name"))).alias("cols"),
+            F.collect_list(F.struct("position", "line_id", "table_name", "column_name")).alias("cols"),
         )
         .orderBy("submitted_at", "request_id")
         .collect()
     )
-    root = _release_root(spark)
     catalog = catalog_with_nullability(read_table(spark, folder, "source_columns"), lake_tables)
-    research_tables = sorted({c["table_name"] for r in plan for c in r["cols"] if c["table_name"] is not None})
+    tables = sorted({c["table_name"] for r in plan for c in r["cols"] if c["table_name"] is not None})
     facts = {
-        src: column_plans(catalog, src, RESEARCH_SCHEMA, [TableRequest(t, ()) for t in research_tables])
-        for src in (RESEARCH_SERVER, RESEARCH_CATALOG)
+        source: column_plans(catalog, source, RESEARCH_SCHEMA, [TableRequest(t, ()) for t in tables])
+        for source in (RESEARCH_SERVER, RESEARCH_CATALOG)
     }
+    return ResearchRequests(plan, catalog, facts)
 
-    def build(r) -> PackageRequest:
-        tables: dict[str, list[str]] = {}
-        for c in r["cols"]:
-            if c["table_name"] is None or c["column_name"] is None:
-                continue
-            cols = tables.setdefault(c["table_name"], [])
-            if c["column_name"] not in cols:
-                cols.append(c["column_name"])
-        return PackageRequest(
-            r["project"], r["start_time"], RESEARCH_SCHEMA,
-            tuple(TableRequest(t, tuple(c)) for t, c in tables.items()),
-            (r["format"] or "").lower(),
-        )
 
-    def run(group):
+def package_research_requests(spark: SparkSession, folder: str, max_parallel: int = 4) -> DataFrame:
+    """Package every research request into its own staging folder; reject unknown names.
+
+    Releases run concurrently, one Spark job per table; requests that share
+    a staging folder (same project and start time) run in submission order,
+    so the later one replaces the earlier.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    log = research_requests(spark, folder)
+    root = _release_root(spark)
+
+    def run(group: Sequence[Row]) -> list[tuple]:
         out = []
         for r in group:
-            if r["bad"]:
-                out.append((r["request_id"], None, "rejected", None, None))
-                continue
-            lake = (r["source_type"] or "").lower() == "databrickssql"
-            source = RESEARCH_CATALOG if lake else RESEARCH_SERVER
-            request = build(r)
-            try:
-                staged = package_release(
-                    spark, request, folder_reader(spark, folder), catalog, source, root, plans=facts[source]
-                )
-            except (InvalidRequestError, cf.MissingColumnsError):
+            staged = log.package(spark, folder, r, root)
+            if staged is None:
                 out.append((r["request_id"], None, "rejected", None, None))
-                continue
-            out += [(r["request_id"], s.table_name, "staged", s.rows, s.n_columns) for s in staged]
+            else:
+                out += [(r["request_id"], s.table_name, "staged", s.rows, s.n_columns) for s in staged]
         return out
 
     groups: dict[tuple, list] = {}
-    for r in plan:
+    for r in log.requests:
         groups.setdefault((r["project"], r["start_time"]), []).append(r)
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         results = [row for rows in pool.map(run, groups.values()) for row in rows]

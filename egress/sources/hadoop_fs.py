@@ -55,6 +55,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; readers see it whole or not at all."""
+    fs, p = _fs(spark, f"{path}.writing")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename(spark, f"{path}.writing", path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (temporary write output)."""
     fs, p = _fs(spark, path)
