@@ -146,3 +146,28 @@ def reidentification_risk(requests: DataFrame, persons: DataFrame, schema: str,
         .fillna(0, ["persons", "unique_persons"])
         .select("request_id", "attributes", "persons", "unique_persons", "smallest_group")
     )
+
+
+def user_access(grants: DataFrame, resources: DataFrame, base_tables: DataFrame) -> DataFrame:
+    """``user_name, group_name, project_name, resource_name, table_exists`` for every resource a user can read.
+
+    A group opens a project to its members when it may use the data service and
+    view the project's resources. Names are compared exactly.
+    """
+    members = grants.where("kind = 'member' and subject is not null").select(
+        F.col("subject").alias("user_name"), F.col("object").alias("group_name")
+    )
+    using = grants.where("kind = 'datashield' and permission = 'use'").select(F.col("subject").alias("group_name"))
+    viewing = grants.where("kind = 'resources' and permission = 'view'").select(
+        F.col("subject").alias("group_name"), F.col("object").alias("project_name")
+    )
+    named = F.concat(F.lit("tre_postgresql_"), "schema_name", F.lit("_"), "table_name").alias("resource_name")
+    tables = base_tables.select(named, F.lit(True).alias("table_exists")).distinct()
+    return (
+        members.distinct()
+        .join(using, "group_name", "left_semi")
+        .join(viewing.distinct(), "group_name")
+        .join(resources.select("project_name", "resource_name").distinct(), "project_name")
+        .join(tables, "resource_name", "left")
+        .select("user_name", "group_name", "project_name", "resource_name", F.coalesce("table_exists", F.lit(False)).alias("table_exists"))
+    )

@@ -308,3 +308,29 @@ def unified_columns(
         "key_position",
         "description",
     )
+
+
+def live_columns(harvested: DataFrame, source: str) -> DataFrame:
+    """Readable columns of a live catalog in the shape of ``unified_columns``; it declares no keys."""
+    return harvested.where("error is null").select(
+        F.lit(source).alias("source"),
+        "schema_name",
+        "table_name",
+        "column_name",
+        "position",
+        F.upper("data_type").alias("data_type"),
+        "is_nullable",
+        F.lit(None).cast("int").alias("key_position"),
+        "description",
+    )
+
+
+def live_tables(harvested: DataFrame, source: str) -> DataFrame:
+    """Tables of a live catalog in the shape of ``catalog_tables``."""
+    described = F.col("table_description").alias("description")
+    return (
+        harvested.where("error is null")
+        .select(F.lit(source).alias("source"), "schema_name", "table_name", F.lit(None).cast("string").alias("table_type"), described)
+        .distinct()
+        .withColumn("schema_description", F.lit(""))
+    )

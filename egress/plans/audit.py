@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from egress.operators import audit
+from egress.operators import audit, profile
+from egress.operators.catalog import SYSTEM_SCHEMAS, catalog_base_tables
 from egress.plans.deployment import DESTINATION_SERVER, RESEARCH_SCHEMA
 from egress.sources.tables import read_table
 
@@ -82,3 +84,35 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
         RESEARCH_SCHEMA,
         "study_persons",
     )
+
+
+def profile_research_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete and how varied each column of the research tables is, for approvers and researchers."""
+
+    def of(table: str) -> DataFrame:
+        return profile.profile_columns(read_table(spark, folder, table)).select(F.lit(table).alias("table_name"), "*")
+
+    return of("study_records").unionByName(of("study_persons"))
+
+
+def review_user_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Which released tables each user can read and through which group, for the tables' owners."""
+    return audit.user_access(
+        read_table(spark, folder, "registry_grants"),
+        read_table(spark, folder, "registry_resources", ["project_name", "resource_name"]),
+        catalog_base_tables(read_table(spark, folder, "source_tables"), DESTINATION_SERVER),
+    )
+
+
+REVIEW_USER_ACCESS_SQL = f"""
+SELECT DISTINCT m.subject AS user_name, m.object AS group_name, r.project_name, r.resource_name,
+  EXISTS (SELECT 1 FROM source_tables t
+          WHERE t.server = '{DESTINATION_SERVER}' AND t.table_type = 'BASE TABLE'
+            AND t.table_schema NOT IN ({", ".join(f"'{name}'" for name in SYSTEM_SCHEMAS)})
+            AND 'tre_postgresql_' || t.table_schema || '_' || t.table_name = r.resource_name) AS table_exists
+FROM registry_grants m
+JOIN registry_grants d ON d.kind = 'datashield' AND d.permission = 'use' AND d.subject = m.object
+JOIN registry_grants g ON g.kind = 'resources' AND g.permission = 'view' AND g.subject = m.object
+JOIN registry_resources r ON r.project_name = g.object
+WHERE m.kind = 'member' AND m.subject IS NOT NULL
+"""

@@ -178,8 +178,13 @@ HAVING count(DISTINCT table_name) >= 2
 """
 
 
-def refresh_source_catalog(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
-    """Rebuild the unified catalog with keys, store it as a new snapshot, and return its columns."""
+def refresh_source_catalog(
+    spark: SparkSession, folder: str, store_path: str | None = None, live: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rebuild the unified catalog with keys, store it as a new snapshot, and return its columns.
+
+    ``live`` adds further sources by name, each as ``sources.live_catalog.harvest_catalog`` gives it.
+    """
     from egress.session import new_work_dir
     from egress.sources.catalog_store import CatalogStore
 
@@ -188,6 +193,9 @@ def refresh_source_catalog(spark: SparkSession, folder: str, store_path: str | N
     usage = _t(spark, folder, "source_key_usage")
     columns = cat.unified_columns(_t(spark, folder, "source_columns"), constraints, usage, lake)
     tables = cat.catalog_tables(_t(spark, folder, "source_tables"), lake)
+    for source, harvested in (live or {}).items():
+        columns = columns.unionByName(cat.live_columns(harvested, source))
+        tables = tables.unionByName(cat.live_tables(harvested, source))
     keys = (
         cat.catalog_primary_keys(constraints, usage)
         .withColumnRenamed("server", "source")

@@ -64,3 +64,37 @@ def test_reidentification_risk_without_persons(spark, sf001):
     nobody = read_table(spark, sf001, "study_persons").limit(0)
     found = audit.reidentification_risk(read_table(spark, sf001, "release_requests"), nobody, "research", "study_persons")
     assert {tuple(r)[2:] for r in found.collect()} == {(0, 0, None)}
+
+
+def _same_value(v):
+    """A value in a form that is equal for equal values only, NaN and signed zeros included."""
+    if isinstance(v, float):
+        return "nan" if v != v else v + 0.0
+    return tuple(v) if isinstance(v, list) else v
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_matches_counting_values(spark, folder, request):
+    import pyarrow.parquet as pq
+
+    folder = request.getfixturevalue(folder)
+    want = set()
+    for table in ("study_records", "study_persons"):
+        data = pq.read_table(f"{folder}/{table}.parquet")
+        for name in data.column_names:
+            values = data.column(name).to_pylist()
+            counts = Counter(_same_value(v) for v in values if v is not None)
+            single = sum(n == 1 for n in counts.values())
+            want.add((table, name, len(values), values.count(None), len(counts), single, max(counts.values(), default=0)))
+    assert {tuple(r) for r in jobs.profile_research_data(spark, folder).collect()} == want
+
+
+def test_profile_of_odd_values(spark):
+    from egress.operators.profile import profile_columns
+
+    # Made-up values: signed zeros, NaN, lists with nulls, long texts, an empty table.
+    rows = [(0.0, ["a", None], "x" * 90), (-0.0, ["a"], "x" * 90), (float("nan"), [], ""), (float("nan"), ["a", None], None)]
+    df = spark.createDataFrame(rows, "d double, l array<string>, t string")
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_columns(df).collect()}
+    assert got == {"d": (4, 0, 2, 0, 2), "l": (4, 0, 3, 2, 2), "t": (4, 1, 2, 1, 2)}
+    assert {tuple(r)[1:] for r in profile_columns(df.limit(0)).collect()} == {(0,) * 5}
