@@ -371,3 +371,39 @@ def test_toxicity_on_held_out_rows(spark):
 def test_toxicity_of_odd_rows(spark, odd_documents):
     labels = spark.createDataFrame([(4, 1), (2, 0), (6, 0), (None, 1), (7, None)], "doc_id long, toxic int")
     assert toxicity.score_documents(odd_documents, labels).count() == odd_documents.count()
+
+
+def fingerprint(text):
+    """The SimHash of a text's four-word shingles, written plainly."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_near_duplicates_match_brute_force(spark):
+    # Invented texts and chains of copies in which one more word was changed each time.
+    rng = random.Random(8)
+    rows = [(1_000, None), (1_001, " \n"), (1_002, "Two words"), (1_003, "two WORDS")]
+    for group in range(12):
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.randint(150, 500))]
+        for copy in range(8):
+            rows.append((rng.randrange(10**6) * 100 + group * 8 + copy, " ".join(words)))
+            words[rng.randrange(len(words))] = "Changed"
+    prints = {k: fingerprint(t) for k, t in rows}
+    want = components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    got = simhash.near_duplicates(spark.createDataFrame(rows, DOCUMENTS), words=4, distance=4).collect()
+    assert {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in got} == {k: (f"{prints[k]:016x}", want[k]) for k in prints}
+    assert any((prints[a] ^ prints[b]).bit_count() > 4 for a, b in want.items()), "no chain links distant texts"
+
+
+def test_shards_are_even_and_keep_equal_texts_together(spark):
+    rng = random.Random(9)
+    texts = ["é" * rng.randint(0, 900) + str(rng.randrange(300)) for _ in range(1_500)] + ["same text"] * 400 + [None, ""]
+    rows = sharding.shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), shards=8).collect()
+    assert {r["doc_id"]: r["size"] for r in rows} == {k: len((t or "").encode()) + 1 for k, t in enumerate(texts)}
+    sums, homes = Counter(), {}
+    for r in rows:
+        sums[r["shard"]] += r["size"]
+        assert homes.setdefault(texts[r["doc_id"]] or "", r["shard"]) == r["shard"]
+    assert len(sums) == 8 and max(sums.values()) - min(sums.values()) <= 20
