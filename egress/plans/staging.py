@@ -16,7 +16,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +33,18 @@ from egress.plans.package import (
     StagedTable,
     TableRequest,
     catalog_with_nullability,
+    check_columns,
+    check_names,
     package_release,
     release_dirs,
     staged_report,
+    typed_table,
 )
 from egress.plans.research import PERSON_COLUMNS, RECORD_COLUMNS, RESEARCH_RELEASE, folder_reader
 from egress.session import materialize, new_work_dir
 from egress.sinks import csv as csvsink
 from egress.sinks.formats import read_named, write_named
+from egress.sinks.jdbc import Database
 from egress.sources import hadoop_fs
 from egress.sources.files import copy_files, csv_headers, file_digests, list_files, place_files
 from egress.sources.tables import read_table
@@ -338,11 +342,27 @@ class ResearchRequests:
         named = tuple(TableRequest(t, tuple(sorted(c, key=c.get))) for t, c in tables.items())
         return PackageRequest(row["project"], row["start_time"], RESEARCH_SCHEMA, named, (row["format"] or "").lower())
 
+    def source(self, row: Row) -> str:
+        """The catalog that describes the tables of a request."""
+        return RESEARCH_CATALOG if (row["source_type"] or "").lower() == "databrickssql" else RESEARCH_SERVER
+
+    def typed_tables(self, spark: SparkSession, folder: str, row: Row) -> dict[str, DataFrame] | None:
+        """The tables a request asks for, to be loaded into a database; ``None`` if it must be rejected."""
+        request = replace(self.request(row), format=PackageRequest.format)  # a database has no file format to check
+        plans, read = self.facts[self.source(row)], folder_reader(spark, folder)
+        try:
+            check_names(request)
+            check_columns(plans, request.merged_tables())
+            typed = {t.name: typed_table(read, request.schema, t, plans[t.name]) for t in request.merged_tables()}
+        except (InvalidRequestError, cf.MissingColumnsError):
+            return None
+        return None if row["bad"] else typed
+
     def package(self, spark: SparkSession, folder: str, row: Row, root: str) -> list[StagedTable] | None:
         """Stage a request below ``root``; nothing is written for a request that must be rejected (``None``)."""
         if row["bad"]:
             return None
-        source = RESEARCH_CATALOG if (row["source_type"] or "").lower() == "databrickssql" else RESEARCH_SERVER
+        source = self.source(row)
         try:
             return package_release(
                 spark, self.request(row), folder_reader(spark, folder), self.catalog, source, root, plans=self.facts[source]
@@ -419,25 +439,12 @@ def package_research_requests(spark: SparkSession, folder: str, max_parallel: in
 # SQL releases
 
 
-def load_sql_release(
-    spark: SparkSession, folder: str, url: str, request: PackageRequest = RESEARCH_RELEASE, properties: dict[str, str] | None = None
-) -> DataFrame:
-    """Load the request's typed tables into ``lower(<project>_<start>_<schema>)``; rows per table read back."""
-    from egress.plans.package import check_names
+def load_sql_release(spark: SparkSession, folder: str, database: Database, request: PackageRequest = RESEARCH_RELEASE) -> DataFrame:
+    """Load the request's typed tables into ``lower(<project>_<start>_<schema>)``; rows counted in each table."""
     from egress.plans.research import typed_research_table
-    from egress.sinks.jdbc import ensure_schema, load_table
-    from egress.sources.jdbc import qualified_name
-    from egress.sources.jdbc import jdbc_reader
 
     check_names(request)
     target = f"{request.project}_{request.start_time}_{request.schema}".lower()
-    ensure_schema(spark, url, target, properties)
-    parts = []
-    for t in request.merged_tables():
-        name = load_table(typed_research_table(spark, folder, t.name, request), url, target, t.name, properties)
-        back = jdbc_reader(spark, url, properties).option("dbtable", qualified_name(spark, url, target, t.name)).load()
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {t.name: typed_research_table(spark, folder, t.name, request) for t in request.merged_tables()}
+    rows = database.load_release(target, tables)
+    return spark.createDataFrame([(f"{target}.{name}", n) for name, n in rows.items()], "table_name string, rows bigint")

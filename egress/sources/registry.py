@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from egress.sources import hadoop_fs
 
+RESOURCES = (
+    "resource_uid bigint, project_name string, resource_name string, description string, provider string, "
+    "factory string, parameters string, created_at timestamp"
+)
+GRANTS = "grant_uid bigint, kind string, subject string, object string, permission string, granted_at timestamp"
+
 
 class Registry:
     def __init__(self, spark: SparkSession, resources: DataFrame, grants: DataFrame, log_dir: str):
@@ -46,3 +52,8 @@ class Registry:
 
     def append_grants(self, rows: DataFrame) -> None:
         self._append("grants", rows, self._grants)
+
+
+def new_registry(spark: SparkSession, log_dir: str) -> Registry:
+    """A registry that holds what was appended in ``log_dir`` and nothing else."""
+    return Registry(spark, spark.createDataFrame([], RESOURCES), spark.createDataFrame([], GRANTS), log_dir)
