@@ -193,7 +193,7 @@ def check_disclosure(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing staged file releases
 
 
-def _table_of(relative_path: str) -> str:
+def table_of(relative_path: str) -> str:
     """The table a release file belongs to, as ``schema/table``; other files stand for themselves."""
     name = relative_path.removeprefix(OUTPUTS)
     if name == relative_path or "/" not in name:
@@ -234,9 +234,9 @@ def publish_folder_release(spark: SparkSession, root: str, project: str, start_t
     if not bad.isEmpty():
         raise RuntimeError("copied bytes differ from the staged files; staging and production were left as they were")
 
-    tables = {_table_of(n) for n in staged}
+    tables = {table_of(n) for n in staged}
     present = [path.removeprefix(f"{production}/") for path, _ in hadoop_fs.list_files_recursive(spark, production)]
-    replaced = [n for n in present if _table_of(n) in tables]
+    replaced = [n for n in present if table_of(n) in tables]
     place_files(spark, [([f"{production}/{n}"], f"{base}/superseded/{release}-replaced-{run}/{n}") for n in replaced])
     place_files(spark, [([f"{arriving}/{n}"], f"{production}/{n}") for n in staged])
 
