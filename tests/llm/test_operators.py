@@ -24,12 +24,14 @@ from egress.llm import (
     lines,
     mixing,
     near_vectors,
+    queries,
     sharding,
     simhash,
     toxicity,
     urls,
     weighted_sampling,
 )
+from egress.sources.tables import read_table
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -92,6 +94,32 @@ def test_mix_of_odd_rows(odd_documents):
     assert mixing.mix_sources(odd_documents.limit(0)).count() == 0
 
 
+def test_mix_of_documents_matches_brute_force(spark, sf001):
+    mixed = queries.mix_documents(spark, sf001).collect()
+    docs = {r["doc_id"]: r for r in read_table(spark, sf001, "documents").collect()}
+    assert len(mixed) == len(docs) and {r["doc_id"] for r in mixed} == set(docs)
+    sizes = {i: len(re.findall(r"[^ \t-\r]+", r["text"] or "")) for i, r in docs.items()}
+    words, largest = Counter(), Counter()
+    for i, r in docs.items():
+        words[r["source"]] += sizes[i]
+        largest[r["source"]] = max(largest[r["source"]], sizes[i])
+    # Sources that would pass twice their size stop there, one after another; the others share the rest.
+    order = sorted(words, key=lambda s: (s is None, s))
+    weights = {s: (5, 2, 1)[n % 3] for n, s in enumerate(order)}
+    targets, left = {}, 1.5 * sum(words.values())
+    for s in sorted(order, key=lambda s: 2 * words[s] / weights[s]):
+        targets[s] = min(2 * words[s], left * weights[s] / sum(w for o, w in weights.items() if o not in targets))
+        left -= targets[s]
+    taken = Counter()
+    for r in mixed:
+        source = docs[r["doc_id"]]["source"]
+        assert r["size"] == sizes[r["doc_id"]] and r["source_size"] == words[source]
+        assert r["target"] == pytest.approx(targets[source]) and r["taken"] in (0, r["size"], 2 * r["size"])
+        taken[source] += r["taken"]
+    for s in order:
+        assert abs(taken[s] - targets[s]) <= largest[s] / 2 + 1
+
+
 def test_languages_of_mixed_text(spark):
     # Invented sentences.
     english = "the weather is nice and they walk through the old town with their friends"
@@ -144,6 +172,35 @@ def test_url_parts_and_rules(spark):
     ]
 
 
+def test_judged_pages_match_brute_force(spark, sf001):
+    def judge(url):
+        _, found, rest = (url or "").partition("://")
+        host, path = re.fullmatch(r"([^/?#]*)([^?#]*).*", rest if found else "", re.S).groups()
+        host = re.sub("[A-Z]", lambda c: c[0].lower(), host)
+        fits = [r for r in queries.URL_RULES if f".{host}".endswith("." + r.split("/", 1)[0]) and path.startswith("/" + r.split("/", 1)[1])]
+        return host, path, max(fits, key=len, default=None)
+
+    pages = read_table(spark, sf001, "pages", ["page_id", "url"]).collect()
+    found = queries.filter_urls(spark, sf001).collect()
+    assert Counter((r["page_id"], r["host"], r["path"], r["rule"]) for r in found) == Counter((p["page_id"], *judge(p["url"])) for p in pages)
+    for r in found:
+        assert r["verdict"] == queries.URL_RULES[r["rule"]] if r["rule"] else r["verdict"] == ("block" if r["score"] >= 0.5 else "allow")
+
+
+def test_verdicts_on_unseen_domains(spark):
+    """Invented addresses with noise: blocked ones tend to long numbers and parameters. The rules see half of the domains."""
+    draw, rows, truth = random.Random(5), [], {}
+    for i in range(3_000):
+        bad, domain = draw.random() < 0.4, draw.randrange(40)
+        digits = draw.randrange(10 ** (9 if (draw.random() < 0.9) == bad else 2))
+        rows.append((i, f"http://{'bad' if bad else 'good'}{domain}.{'seen' if domain < 20 else 'new'}/{digits}{'?a=1&b=2' if bad else ''}"))
+        truth[i] = "block" if bad else "allow"
+    rules = {f"{kind}{d}.seen/": verdict for d in range(20) for kind, verdict in (("bad", urls.BLOCK), ("good", urls.ALLOW))}
+    judged = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(judged) > 1_000
+    assert sum(r["verdict"] == truth[r["page_id"]] for r in judged) > 0.9 * len(judged)
+
+
 def test_urls_are_learnt_from_rules(spark):
     # Invented addresses: those with many digits are blocked.
     rows = [(i, f"http://{'x' if i % 2 else 'y'}.org/{'a' * 9 if i % 2 else 9 ** 9 + i}") for i in range(200)]
