@@ -115,8 +115,8 @@ def audit_released_columns(files: DataFrame, requests: DataFrame) -> DataFrame:
 def reidentification_risk(requests: DataFrame, persons: DataFrame, schema: str, table: str) -> DataFrame:
     """How many persons each package request's attributes single out.
 
-    Persons are counted once per combination of all attributes; every subset
-    of attributes is then grouped from those counts.
+    Persons are counted once per combination of all attributes; each set of
+    attributes that some request names is then grouped from those counts.
     """
     column = F.col("column_name")
     asked = (
@@ -129,10 +129,11 @@ def reidentification_risk(requests: DataFrame, persons: DataFrame, schema: str,
         F.when(F.array_contains("attributes", a), 0).otherwise(1 << bit)
         for bit, a in enumerate(reversed(QUASI_IDENTIFIERS))
     )
+    sets = [r["attributes"] for r in asked.select("attributes").distinct().collect()]  # at most one per subset
     groups = (
         persons.groupBy(*QUASI_IDENTIFIERS)
         .agg(F.count(F.lit(1)).alias("persons"))
-        .cube(*QUASI_IDENTIFIERS)
+        .groupingSets([[F.col(a) for a in names] for names in sets] or [[]], *QUASI_IDENTIFIERS)
         .agg(F.grouping_id().alias("left_out"), F.sum("persons").alias("persons"))
     )
     figures = groups.groupBy("left_out").agg(
