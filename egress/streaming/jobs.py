@@ -135,7 +135,7 @@ def run_request_intake(
     when its lines arrive in several batches.
     """
     spark = lines.sparkSession
-    intake = UpsertTable(spark, f"{work}/intake", ["line_id"])
+    intake = UpsertTable(spark, f"{work}/intake", ["line_id"], sort_by="request_id")
     findings = UpsertTable(spark, f"{work}/findings", ["request_id"])
     line_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema.fields)
 

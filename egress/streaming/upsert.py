@@ -8,8 +8,9 @@ already committed is skipped when the stream re-runs it after a restart.
 The table's content is, per key, the rows of the newest batch that touched
 the key. Every ``SNAPSHOT_EVERY`` batches that content is also written to
 ``snapshots/batch=<id>/attempt=<uuid>``; readers start from the newest snapshot,
-so their work does not grow with the age of the stream. Nothing is rewritten or
-deleted.
+so their work does not grow with the age of the stream. Snapshots can be sorted by
+a column; who then asks for a few of its values reads only the parts of the
+snapshot that lie between them. Nothing is rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ SNAPSHOT_EVERY = 20
 
 
 class UpsertTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], sort_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.sort_by = sort_by
 
     def _committed(self, part: str) -> dict[int, str]:
         """``{batch id: committed attempt folder}`` of one part of the table."""
@@ -64,9 +66,9 @@ class UpsertTable:
             f"{self.path}/touched/batch={batch_id}/attempt={attempt}"
         )
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            self.current(rows.schema).write.mode("errorifexists").parquet(
-                f"{self.path}/snapshots/batch={batch_id}/attempt={attempt}"
-            )
+            content = self.current(rows.schema)
+            content = content.orderBy(self.sort_by) if self.sort_by else content
+            content.write.mode("errorifexists").parquet(f"{self.path}/snapshots/batch={batch_id}/attempt={attempt}")
 
     def current(self, schema: str | StructType, only: DataFrame | None = None) -> DataFrame:
         """The newest rows per key (``schema`` describes the row columns).
@@ -95,6 +97,9 @@ class UpsertTable:
             .withColumn("batch", F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("int"))
         )
         if only is not None:
+            if self.sort_by in only.columns:
+                low, high = only.agg(F.min(self.sort_by), F.max(self.sort_by)).first()
+                r = r.where(F.col(self.sort_by).between(F.lit(low), F.lit(high)))
             r = r.join(only, only.columns, "left_semi")
             t = t.join(r.select(*self.key).distinct(), self.key, "left_semi")
         latest = t.groupBy(*self.key).agg(F.max("batch").alias("batch"))

@@ -86,6 +86,21 @@ def test_readers_start_from_the_newest_snapshot(spark, monkeypatch):
     assert not any(f"/batch={b}/" in f for f in read for b in (0, 1))
 
 
+def test_readers_of_few_values_skip_the_rest_of_a_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "SNAPSHOT_EVERY", 2)
+    schema = "line int, request int"
+    table = UpsertTable(spark, new_work_dir(spark, "sorted"), ["line"], sort_by="request")
+    for batch in range(3):
+        lines = spark.range(batch * 500, batch * 500 + 500).selectExpr("int(id) AS line", "int(id % 100) AS request")
+        table.write_batch(lines, batch)
+    for wanted in ([7, 9], [None], []):
+        only = spark.createDataFrame([(w,) for w in wanted], "request int")
+        got = table.current(schema, only=only)
+        assert sorted(r["line"] for r in got.collect()) == [n for n in range(1_500) if n % 100 in wanted]
+    plan = table.current(schema, only=spark.createDataFrame([(7,), (9,)], "request int"))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(request,7), LessThanOrEqual(request,9)" in plan
+
+
 def test_a_late_older_version_does_not_replace_a_newer_one(spark):
     work = to_local_path(new_work_dir(spark, "late-test"))
     schema = "path string, modified_at timestamp, content binary"
