@@ -133,3 +133,27 @@ def test_release_is_staged_where_the_caller_says(spark, odd):
     out = staging.outputs_dir(root, RESEARCH_RELEASE)
     names = {os.path.basename(r["path"]) for r in list_files(spark, out).collect()}
     assert {"study_records.csv", "study_persons.csv"} <= names
+
+
+def test_records_in_several_files_are_all_read_back(spark, sf0001, monkeypatch):
+    from functools import partial
+
+    from egress.operators.conform import flat_encoding
+    from egress.plans import package
+    from egress.session import new_work_dir
+
+    # Made-up records in the columns of the research table, with line breaks, nulls and a repeat of every row.
+    folder = new_work_dir(spark, "records")
+    made = {"record_id": "id DIV 2", "site_code": "'S1'", "note": "IF(id % 6 < 2, null, concat('a\n\"', id DIV 2))", "amount": "id DIV 2"}
+    schema = read_table(spark, sf0001, "study_records").schema
+    rows = spark.range(600).selectExpr(*[f"CAST({made.get(f.name, 'null')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])
+    rows.write.parquet(f"{folder}/study_records.parquet")
+    for catalog in ("source_columns", "lakehouse_tables"):
+        read_table(spark, sf0001, catalog).write.parquet(f"{folder}/{catalog}.parquet")
+    monkeypatch.setattr("egress.sinks.csv.PART_ROWS", 50)
+    monkeypatch.setattr(package, "write_csv_table_counted", partial(package.write_csv_table_counted, file_bytes=5_000))
+
+    back = staging.sink_csv(spark, folder)
+    assert len(back.inputFiles()) > 1
+    want = flat_encoding(typed_research_table(spark, folder, "study_records"))
+    assert back.count() == 600 and back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
